@@ -115,7 +115,10 @@ def with_geodesic_km(df: DataFrame, out: str, lon1: str, lat1: str, lon2: str, l
         )
     )
     meters = WGS84_B * big_a * (sigma - delta_sigma)
-    return step.select(*cols, F.when(F.col(p + "ok"), meters / 1000.0).alias(out))
+    # The result leaves through a one-row generator: predicates on it cannot be
+    # pushed back into the chain, where inlining every step would blow up the plan.
+    result = F.struct(F.when(F.col(p + "ok"), meters / 1000.0).alias(out))
+    return step.select(*cols, F.inline(F.array(result)))
 
 
 def geodesic_km_numpy(lon1, lat1, lon2, lat2) -> np.ndarray:
