@@ -23,7 +23,8 @@ from farebox.plans.common import checked_rides
 from farebox.plans.ranking import dense_rank_desc
 from farebox.sources.tables import Tables, new_output_dir
 
-_ZERO_DEC = F.lit(0).cast("decimal(18,2)")
+def _zero_dec():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def _safe_div(num, den):
@@ -357,7 +358,7 @@ def service_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         "service_type_id", "name",
         F.coalesce("n_charges", F.lit(0)).cast("bigint").alias("n_charges"),
         F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
-        F.coalesce("gross", _ZERO_DEC).alias("gross"),
+        F.coalesce("gross", _zero_dec()).alias("gross"),
     )
     total = F.sum("n_charges").over(Window.partitionBy())
     return out.withColumn("share_of_charges", _safe_div(F.col("n_charges"), total))

@@ -1,0 +1,32 @@
+"""Per-client counting inside one micro-batch (runs in Python workers on Arrow batches)."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+
+def batch_dominance(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one client's orders of one micro-batch: earlier-received orders of the batch that precede each order.
+
+    Counts, for each order b, the orders r with (received_at, order_id) <= b's
+    and (ordered_at, order_id) <= b's: all of them, and those ordered at or
+    after b's window start.
+    """
+    n = len(pdf)
+    recv = pdf["recv_us"].to_numpy()
+    ordk = pdf["order_us"].to_numpy()
+    oid = pdf["order_id"].to_numpy()
+    start = pdf["start_us"].to_numpy()
+    all_counts = np.zeros(n, dtype="int64")
+    recent_counts = np.zeros(n, dtype="int64")
+    step = 2048
+    for lo in range(0, n, step):
+        hi = min(n, lo + step)
+        rb, ob, ib = recv[lo:hi, None], ordk[lo:hi, None], oid[lo:hi, None]
+        recv_before = (recv[None, :] < rb) | ((recv[None, :] == rb) & (oid[None, :] <= ib))
+        ord_before = (ordk[None, :] < ob) | ((ordk[None, :] == ob) & (oid[None, :] <= ib))
+        both = recv_before & ord_before
+        all_counts[lo:hi] = both.sum(axis=1)
+        recent_counts[lo:hi] = (both & (ordk[None, :] >= start[lo:hi, None])).sum(axis=1)
+    return pd.DataFrame({"order_id": oid, "b_all": all_counts, "b_recent": recent_counts})
