@@ -19,12 +19,16 @@ from farebox.sources.schemas import TABLE_NAMES
 from farebox.sources.tables import Tables
 
 
-@pandas_udf("double")
-def geodesic_km_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+def _geodesic_km_batch(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
     km = geodesic_km_numpy(lon1.to_numpy(), lat1.to_numpy(), lon2.to_numpy(), lat2.to_numpy())
     return pd.Series(km, dtype="Float64").mask(np.isnan(km))
 
 
+def geodesic_km_udf():
+    """The distance function as an Arrow-batched pandas UDF (built on demand; needs a session)."""
+    return pandas_udf(_geodesic_km_batch, "double")
+
+
 FUNCTION_SQL = (
     """CREATE OR REPLACE TEMPORARY FUNCTION base_fare(distance_km DOUBLE, price_per_km DECIMAL(8,2))
        RETURNS DOUBLE RETURN distance_km * CAST(price_per_km AS DOUBLE)""",
@@ -65,7 +69,7 @@ def register_sql(spark: SparkSession, t: Tables) -> list[str]:
     checked = checked_rides(t)
     checked.createOrReplaceTempView("checked_rides")
     checked.where("status = 'accepted'").createOrReplaceTempView("accepted_rides")
-    spark.udf.register("geodesic_km", geodesic_km_udf)
+    spark.udf.register("geodesic_km", geodesic_km_udf())
     for statement in FUNCTION_SQL:
         spark.sql(statement)
     return [*TABLE_NAMES, "checked_rides", "accepted_rides"]
