@@ -17,6 +17,7 @@ from farebox.functions.geo import geodesic_km_numpy
 from farebox.plans.common import checked_rides
 from farebox.sources.schemas import TABLE_NAMES
 from farebox.sources.tables import Tables
+from farebox.workers import ship_package
 
 
 def _geodesic_km_batch(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
@@ -69,6 +70,7 @@ def register_sql(spark: SparkSession, t: Tables) -> list[str]:
     checked = checked_rides(t)
     checked.createOrReplaceTempView("checked_rides")
     checked.where("status = 'accepted'").createOrReplaceTempView("accepted_rides")
+    ship_package(spark)
     spark.udf.register("geodesic_km", geodesic_km_udf())
     for statement in FUNCTION_SQL:
         spark.sql(statement)
