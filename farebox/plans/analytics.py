@@ -283,8 +283,9 @@ def demand_forecast_by_tariff(
         .groupBy(F.to_date("ordered_at").alias("day"), "tariff_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    target = spark.range(days).select(F.date_add(start_d, F.col("id").cast("int")).alias("day")).crossJoin(
-        spark.createDataFrame([(x,) for x in tariffs], "tariff_id int")
+    target = spark.range(days).select(
+        F.date_add(start_d, F.col("id").cast("int")).alias("day"),
+        F.explode(F.array(*[F.lit(x).cast("int") for x in tariffs])).alias("tariff_id"),
     )
     recent = daily.where(F.col("day") >= F.date_sub(start_d, 7 * weeks))
     level = recent.groupBy(F.dayofweek("day").alias("dow"), "tariff_id").agg((F.sum("n") / weeks).alias("level"))

@@ -63,7 +63,7 @@ def ride_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = rides.select("ride_id", "order_id", "started_at", "finished_at").join(points, "order_id", "left")
     measured = with_geodesic_km(joined, "distance_km", "start_lon", "start_lat", "end_lon", "end_lat")
     duration = F.timestamp_diff("SECOND", F.col("started_at"), F.col("finished_at"))
-    speed = F.when(duration > 0, F.col("distance_km") / (duration.cast("double") / 3600.0))
+    speed = F.when(duration != 0, F.col("distance_km") / (duration.cast("double") / 3600.0))
     reason = (
         F.when(F.col("finished_at").isNull(), F.lit("not_finished"))
         .when(duration <= 0, F.lit("non_positive_duration"))
@@ -497,10 +497,11 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = active.join(cohorts, "client_id").groupBy(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
     ).agg(F.count(F.lit(1)).alias("n_active"))
-    last = active.agg(F.max("month").alias("last_month"))
-    grid = sizes.join(last.hint("broadcast"), how="left").select(
+    # The last month with any order is one scalar; reading it back costs one tiny aggregate.
+    last_month = active.agg(F.max("month")).collect()[0][0]
+    grid = sizes.select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))).alias("month_offset"),
+        F.explode(F.sequence(F.lit(0), F.months_between(F.lit(last_month), "cohort_month").cast("int"))).alias("month_offset"),
     )
     out = grid.join(activity, ["cohort_month", "month_offset"], "left").select(
         "cohort_month", "month_offset", F.col("cohort_size").cast("bigint").alias("cohort_size"),
