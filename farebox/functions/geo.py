@@ -3,7 +3,7 @@
 Distances are geodesics on the WGS84 ellipsoid, solved with Vincenty's inverse
 method (Survey Review, 1975).  The iteration is unrolled into a short chain of
 projections so it stays inside whole-stage code generation: each step only
-references the previous step's column, which keeps the expression tree linear.
+references the previous step's columns, which keeps the expression tree linear.
 A vectorised NumPy twin serves the SQL function registered for analysts.
 """
 
@@ -40,15 +40,66 @@ def point(lon: Column, lat: Column) -> Column:
     return F.when(valid_point(lon, lat), F.struct(lon.alias("lon"), lat.alias("lat")))
 
 
-def _sigma_terms(lam: Column, su1: Column, cu1: Column, su2: Column, cu2: Column):
-    sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-    sin_sigma = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-    cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-    sigma = F.atan2(sin_sigma, cos_sigma)
-    sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_sigma)
-    cos2_alpha = 1 - sin_alpha * sin_alpha
-    cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cos_sigma - 2 * su1 * su2 / cos2_alpha)
-    return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
+def _geodesic_sql(columns: list[str], out: str, lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """Spark SQL text adding ``out`` to every row of ``{src}``: nested projections, one per half-step."""
+    f = repr(WGS84_F)
+
+    def q(c: str) -> str:
+        return "`" + c.replace("`", "``") + "`"
+
+    x1, y1, x2, y2 = q(lon1), q(lat1), q(lon2), q(lat2)
+    ok = (
+        f"({x1} IS NOT NULL AND {y1} IS NOT NULL AND {x2} IS NOT NULL AND {y2} IS NOT NULL "
+        f"AND abs({x1}) <= 180 AND abs({y1}) <= 90 AND abs({x2}) <= 180 AND abs({y2}) <= 90)"
+    )
+    swap = f"({x1} > {x2} OR ({x1} = {x2} AND {y1} > {y2}))"
+    sql = f"""SELECT s.*, {ok} AS __g_ok,
+        radians(CASE WHEN {swap} THEN {x1} - {x2} ELSE {x2} - {x1} END) AS __g_L,
+        atan((1 - {f}) * tan(radians(CASE WHEN {swap} THEN {y2} ELSE {y1} END))) AS __g_u1,
+        atan((1 - {f}) * tan(radians(CASE WHEN {swap} THEN {y1} ELSE {y2} END))) AS __g_u2
+      FROM {{src}} s"""
+    sql = f"SELECT t.*, sin(__g_u1) AS __g_su1, cos(__g_u1) AS __g_cu1, sin(__g_u2) AS __g_su2, cos(__g_u2) AS __g_cu2, __g_L AS __g_lam0 FROM ({sql}) t"
+
+    def terms(k: int, inner: str) -> str:
+        lam = f"__g_lam{k}"
+        ss = f"sqrt(pow(__g_cu2 * sin({lam}), 2) + pow(__g_cu1 * __g_su2 - __g_su1 * __g_cu2 * cos({lam}), 2))"
+        cs = f"(__g_su1 * __g_su2 + __g_cu1 * __g_cu2 * cos({lam}))"
+        sa = f"CASE WHEN {ss} = 0 THEN 0D ELSE __g_cu1 * __g_cu2 * sin({lam}) / {ss} END"
+        return f"""SELECT t.*, {ss} AS __g_ss{k}, {cs} AS __g_cs{k}, atan2({ss}, {cs}) AS __g_sig{k}, {sa} AS __g_sa{k}
+          FROM ({inner}) t"""
+
+    def cosines(k: int, inner: str) -> str:
+        c2a = f"(1 - __g_sa{k} * __g_sa{k})"
+        c2sm = f"CASE WHEN {c2a} = 0 THEN 0D ELSE __g_cs{k} - 2 * __g_su1 * __g_su2 / {c2a} END"
+        return f"SELECT t.*, {c2a} AS __g_c2a{k}, {c2sm} AS __g_c2sm{k} FROM ({inner}) t"
+
+    for k in range(VINCENTY_STEPS):
+        sql = cosines(k, terms(k, sql))
+        cc = f"({f} / 16 * __g_c2a{k} * (4 + {f} * (4 - 3 * __g_c2a{k})))"
+        lam = (
+            f"__g_L + (1 - {cc}) * {f} * __g_sa{k} * (__g_sig{k} + {cc} * __g_ss{k} * "
+            f"(__g_c2sm{k} + {cc} * __g_cs{k} * (-1 + 2 * __g_c2sm{k} * __g_c2sm{k})))"
+        )
+        sql = f"SELECT t.*, {lam} AS __g_lam{k + 1} FROM ({sql}) t"
+    k = VINCENTY_STEPS
+    sql = cosines(k, terms(k, sql))
+    a2, b2 = f"{WGS84_A!r} * {WGS84_A!r}", f"{WGS84_B!r} * {WGS84_B!r}"
+    usq = f"(__g_c2a{k} * ({a2} - {b2}) / ({b2}))"
+    big_a = f"(1 + {usq} / 16384 * (4096 + {usq} * (-768 + {usq} * (320 - 175 * {usq}))))"
+    big_b = f"({usq} / 1024 * (256 + {usq} * (-128 + {usq} * (74 - 47 * {usq}))))"
+    ss, cs, c2sm = f"__g_ss{k}", f"__g_cs{k}", f"__g_c2sm{k}"
+    dsig = (
+        f"({big_b} * {ss} * ({c2sm} + {big_b} / 4 * ({cs} * (-1 + 2 * {c2sm} * {c2sm}) "
+        f"- {big_b} / 6 * {c2sm} * (-3 + 4 * {ss} * {ss}) * (-3 + 4 * {c2sm} * {c2sm}))))"
+    )
+    meters = f"{WGS84_B!r} * {big_a} * (__g_sig{k} - {dsig})"
+    keep = ", ".join(f"t.{q(c)}" for c in columns)
+    # The result leaves through a one-row generator: predicates on it cannot be
+    # pushed back into the chain, where inlining every step would blow up the plan.
+    return (
+        f"SELECT {keep}, inline(array(named_struct('{out}', CASE WHEN __g_ok THEN {meters} / 1000D END))) "
+        f"FROM ({sql}) t"
+    )
 
 
 def with_geodesic_km(df: DataFrame, out: str, lon1: str, lat1: str, lon2: str, lat2: str) -> DataFrame:
@@ -56,69 +107,9 @@ def with_geodesic_km(df: DataFrame, out: str, lon1: str, lat1: str, lon2: str, l
 
     NULL when any coordinate is NULL or out of range.  The two points are put
     in a canonical order first, so swapping start and end gives the same bits.
+    The unrolled iteration is one SQL statement over ``df``, analysed once.
     """
-    p = "__geo_"
-    c = {k: F.col(v) for k, v in dict(lon1=lon1, lat1=lat1, lon2=lon2, lat2=lat2).items()}
-    ok = valid_point(c["lon1"], c["lat1"]) & valid_point(c["lon2"], c["lat2"])
-    swap = (c["lon1"] > c["lon2"]) | ((c["lon1"] == c["lon2"]) & (c["lat1"] > c["lat2"]))
-    a_lon = F.when(swap, c["lon2"]).otherwise(c["lon1"])
-    a_lat = F.when(swap, c["lat2"]).otherwise(c["lat1"])
-    b_lon = F.when(swap, c["lon1"]).otherwise(c["lon2"])
-    b_lat = F.when(swap, c["lat1"]).otherwise(c["lat2"])
-    cols = df.columns
-    step = df.select(
-        *cols,
-        ok.alias(p + "ok"),
-        F.radians(b_lon - a_lon).alias(p + "L"),
-        F.atan((1 - WGS84_F) * F.tan(F.radians(a_lat))).alias(p + "u1"),
-        F.atan((1 - WGS84_F) * F.tan(F.radians(b_lat))).alias(p + "u2"),
-    )
-    step = step.select(
-        *cols,
-        p + "ok",
-        p + "L",
-        F.sin(F.col(p + "u1")).alias(p + "su1"),
-        F.cos(F.col(p + "u1")).alias(p + "cu1"),
-        F.sin(F.col(p + "u2")).alias(p + "su2"),
-        F.cos(F.col(p + "u2")).alias(p + "cu2"),
-        F.col(p + "L").alias(p + "lam"),
-    )
-    fixed = [p + n for n in ("ok", "L", "su1", "cu1", "su2", "cu2")]
-    su1, cu1, su2, cu2, big_l = (F.col(p + n) for n in ("su1", "cu1", "su2", "cu2", "L"))
-    term_names = ("ss", "cs", "sig", "sa", "c2a", "c2sm")
-
-    def add_terms(frame: DataFrame) -> DataFrame:
-        # One small projection per half-step keeps every generated method short.
-        terms = _sigma_terms(F.col(p + "lam"), su1, cu1, su2, cu2)
-        return frame.select(*cols, *fixed, *(t.alias(p + n) for t, n in zip(terms, term_names)))
-
-    for _ in range(VINCENTY_STEPS):
-        step = add_terms(step)
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = (F.col(p + n) for n in term_names)
-        cc = WGS84_F / 16 * cos2_alpha * (4 + WGS84_F * (4 - 3 * cos2_alpha))
-        new_lam = big_l + (1 - cc) * WGS84_F * sin_alpha * (
-            sigma + cc * sin_sigma * (cos_2sm + cc * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm))
-        )
-        step = step.select(*cols, *fixed, new_lam.alias(p + "lam"))
-    step = add_terms(step)
-    sin_sigma, cos_sigma, sigma, _, cos2_alpha, cos_2sm = (F.col(p + n) for n in term_names)
-    u_sq = cos2_alpha * (WGS84_A**2 - WGS84_B**2) / (WGS84_B**2)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    delta_sigma = big_b * sin_sigma * (
-        cos_2sm
-        + big_b
-        / 4
-        * (
-            cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
-            - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)
-        )
-    )
-    meters = WGS84_B * big_a * (sigma - delta_sigma)
-    # The result leaves through a one-row generator: predicates on it cannot be
-    # pushed back into the chain, where inlining every step would blow up the plan.
-    result = F.struct(F.when(F.col(p + "ok"), meters / 1000.0).alias(out))
-    return step.select(*cols, F.inline(F.array(result)))
+    return df.sparkSession.sql(_geodesic_sql(df.columns, out, lon1, lat1, lon2, lat2), src=df)
 
 
 def geodesic_km_numpy(lon1, lat1, lon2, lat2) -> np.ndarray:

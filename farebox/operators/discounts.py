@@ -42,18 +42,23 @@ def new_year_discount(bookings: DataFrame) -> DataFrame:
     return bookings.select("order_id", "ordered_at", is_new_year(F.col("ordered_at")).alias("is_new_year"))
 
 
-def order_sequence(bookings: DataFrame, months: int = REGULAR_WINDOW_MONTHS) -> DataFrame:
+def order_sequence(
+    bookings: DataFrame, months: int = REGULAR_WINDOW_MONTHS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Per distinct booking: lifetime ordinal ``order_no`` and trailing count ``n_recent``.
 
-    Input must hold one row per order_id with order_id, client_id, ordered_at.
-    Orders without a client get NULL for both.  Returns order_id, client_id,
-    ordered_at, order_no, n_recent.
+    Input must hold one row per order_id with order_id, client_id, ordered_at
+    and the ``carry`` columns, which are passed through unchanged.  Orders
+    without a client get NULL for both counts.  Returns order_id, client_id,
+    ordered_at, the carried columns, order_no and n_recent.
     """
-    base = bookings.select("order_id", "client_id", "ordered_at")
+    carry = tuple(carry)
+    base = bookings.select("order_id", "client_id", "ordered_at", *carry)
     known = base.where(F.col("client_id").isNotNull()).select(
         "order_id",
         "client_id",
         "ordered_at",
+        *carry,
         F.floor(local_micros(F.col("ordered_at")) / _MICROS_PER_MINUTE).alias("slot"),
         F.to_date("ordered_at").alias("day"),
     )
@@ -76,13 +81,14 @@ def order_sequence(bookings: DataFrame, months: int = REGULAR_WINDOW_MONTHS) ->
         "order_id",
         "client_id",
         "ordered_at",
+        *carry,
         (F.col("before_slot") + F.col("rank_in_slot")).cast("bigint").alias("order_no"),
         (
             F.col("recent_through_day") - F.col("through_day") + F.col("before_slot") + F.col("rank_in_slot")
         ).cast("bigint").alias("n_recent"),
     )
     anonymous = base.where(F.col("client_id").isNull()).select(
-        "order_id", "client_id", "ordered_at", F.lit(None).cast("bigint").alias("order_no"),
+        "order_id", "client_id", "ordered_at", *carry, F.lit(None).cast("bigint").alias("order_no"),
         F.lit(None).cast("bigint").alias("n_recent"),
     )
     return seq.unionByName(anonymous)

@@ -27,14 +27,18 @@ def raise_if_rejected(rejected: DataFrame, what: str, key: str) -> None:
         raise RejectedRowsError(f"{what}: rejected rows, e.g. {key} in {sample}; nothing written")
 
 
-def tariff_check(rides: DataFrame, bookings: DataFrame, vehicle: DataFrame) -> DataFrame:
+def tariff_check(rides: DataFrame, bookings: DataFrame, vehicle: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rides with the tariffs compared and a status and reason.
 
     A ride is accepted when its order and vehicle exist and both tariff_ids
     are non-NULL and equal; otherwise the first failing reason of
     unknown_order, unknown_vehicle, missing_tariff, tariff_mismatch.
+    ``bookings`` has one row per order_id; its ``carry`` columns are passed
+    through (NULL for unknown orders).
     """
-    orders = bookings.select("order_id", F.col("tariff_id").alias("order_tariff_id"), F.lit(True).alias("_order"))
+    orders = bookings.select(
+        "order_id", F.col("tariff_id").alias("order_tariff_id"), *carry, F.lit(True).alias("_order")
+    )
     vehicles = vehicle.select(
         "transport_id", "model_id", F.col("tariff_id").alias("vehicle_tariff_id"), F.lit(True).alias("_vehicle")
     )
@@ -47,6 +51,7 @@ def tariff_check(rides: DataFrame, bookings: DataFrame, vehicle: DataFrame) -> D
     )
     return joined.select(
         *rides.columns,
+        *carry,
         "model_id",
         "order_tariff_id",
         "vehicle_tariff_id",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.geo import with_geodesic_km
 from farebox.operators.dedupe import distinct_bookings, distinct_rides
-from farebox.operators.discounts import assign_discount
+from farebox.operators.discounts import judge_orders, order_sequence
 from farebox.operators.guards import tariff_check
 
 
@@ -47,15 +47,16 @@ def ride_distance(rides: DataFrame, bookings: DataFrame) -> DataFrame:
 def order_price_inputs(bookings: DataFrame, discount: DataFrame) -> DataFrame:
     """Per distinct order: client, date, tariff, discount and trip distance.
 
-    Columns: order_id, client_id, ordered_at, tariff_id, discount_id,
-    discount_name, rate and distance_km.
+    Columns: order_id, client_id, ordered_at, tariff_id, n_recent, order_no,
+    discount_name, discount_id, rate and distance_km.  Tariff and coordinates
+    ride along through the discount counting, so the booking table is
+    de-duplicated and shuffled by order once, and the distance is measured
+    once per order at the end.
     """
-    disc = assign_discount(bookings, discount).select("order_id", "discount_id", "discount_name", "rate")
-    orders = bookings.select(
-        "order_id", "client_id", "ordered_at", "tariff_id", "start_lon", "start_lat", "end_lon", "end_lat"
-    )
-    orders = with_geodesic_km(orders, "distance_km", "start_lon", "start_lat", "end_lon", "end_lat")
-    return orders.drop("start_lon", "start_lat", "end_lon", "end_lat").join(disc, "order_id", "left")
+    points = ("start_lon", "start_lat", "end_lon", "end_lat")
+    orders = bookings.select("order_id", "client_id", "ordered_at", "tariff_id", *points)
+    judged = judge_orders(order_sequence(orders, carry=("tariff_id", *points)), discount)
+    return with_geodesic_km(judged, "distance_km", *points).drop(*points)
 
 
 def _with_services(rides: DataFrame, services: DataFrame) -> DataFrame:
@@ -115,17 +116,16 @@ def checked_priced_rides(ride, booking, vehicle, tariff, discount, order_service
     price_per_km, services_total, rate, distance_km, total_price.  Rejected
     rides carry NULL distance and price.
     """
-    bookings = distinct_bookings(booking)
+    orders = order_price_inputs(distinct_bookings(booking), discount)
     rides = distinct_rides(ride)
-    checked = tariff_check(rides, bookings, vehicle)
-    orders = order_price_inputs(bookings, discount).drop("tariff_id")
+    carried = ("client_id", "ordered_at", "discount_id", "discount_name", "rate", "distance_km")
+    checked = tariff_check(rides, orders, vehicle, carry=carried)
     services = services_total(order_service, service_type)
     fares = tariff.select(F.col("tariff_id").alias("order_tariff_id"), "price_per_km")
-    joined = _with_services(checked.join(orders, "order_id", "left"), services)
-    joined = joined.join(fares, "order_tariff_id", "left")
+    joined = _with_services(checked, services).join(fares, "order_tariff_id", "left")
     accepted = F.col("status") == "accepted"
     return joined.select(
-        *checked.columns,
+        *[c for c in checked.columns if c not in carried],
         "client_id",
         "ordered_at",
         "discount_id",

@@ -414,7 +414,10 @@ def client_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and month: accepted rides, km, services, discounts and amount due; written by month."""
     t = Tables(spark, data_dir)
     statement = _client_statement(t)
-    written = _write(spark, statement.repartition("month"), "client_statements", partition_by="month")
+    # Range partitioning splits a busy month over several files, each a narrow band of clients.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = statement.repartitionByRange(parts, "month", "client_id").sortWithinPartitions("month", "client_id")
+    written = _write(spark, laid_out, "client_statements", partition_by="month")
     return written.select("client_id", F.col("month").cast("date").alias("month"), "n_rides", "total_km", "services", "discount", "amount_due")
 
 
