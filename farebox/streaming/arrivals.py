@@ -11,22 +11,37 @@ def batch_dominance(pdf: pd.DataFrame) -> pd.DataFrame:
 
     Counts, for each order b, the orders r with (received_at, order_id) <= b's
     and (ordered_at, order_id) <= b's: all of them, and those ordered at or
-    after b's window start.
+    after b's window start.  Orders are visited in arrival order and inserted
+    into a Fenwick tree indexed by their rank in ordering order, so the cost
+    is O(n log n).
     """
     n = len(pdf)
-    recv = pdf["recv_us"].to_numpy()
-    ordk = pdf["order_us"].to_numpy()
     oid = pdf["order_id"].to_numpy()
+    ordk = pdf["order_us"].to_numpy()
+    recv = pdf["recv_us"].to_numpy()
     start = pdf["start_us"].to_numpy()
-    all_counts = np.zeros(n, dtype="int64")
-    recent_counts = np.zeros(n, dtype="int64")
-    step = 2048
-    for lo in range(0, n, step):
-        hi = min(n, lo + step)
-        rb, ob, ib = recv[lo:hi, None], ordk[lo:hi, None], oid[lo:hi, None]
-        recv_before = (recv[None, :] < rb) | ((recv[None, :] == rb) & (oid[None, :] <= ib))
-        ord_before = (ordk[None, :] < ob) | ((ordk[None, :] == ob) & (oid[None, :] <= ib))
-        both = recv_before & ord_before
-        all_counts[lo:hi] = both.sum(axis=1)
-        recent_counts[lo:hi] = (both & (ordk[None, :] >= start[lo:hi, None])).sum(axis=1)
+    by_order = np.lexsort((oid, ordk))
+    rank = np.empty(n, dtype=np.int64)
+    rank[by_order] = np.arange(1, n + 1)
+    # Orders ordered before each order's window start, as a prefix length in ordering order.
+    before_start = np.searchsorted(ordk[by_order], start, side="left")
+    tree = [0] * (n + 1)
+    all_counts = np.zeros(n, dtype=np.int64)
+    recent_counts = np.zeros(n, dtype=np.int64)
+
+    def prefix(i: int) -> int:
+        total = 0
+        while i > 0:
+            total += tree[i]
+            i -= i & -i
+        return total
+
+    for idx in np.lexsort((oid, recv)):
+        i = int(rank[idx])
+        while i <= n:
+            tree[i] += 1
+            i += i & -i
+        upto = prefix(int(rank[idx]))
+        all_counts[idx] = upto
+        recent_counts[idx] = upto - prefix(int(before_start[idx]))
     return pd.DataFrame({"order_id": oid, "b_all": all_counts, "b_recent": recent_counts})
