@@ -183,12 +183,17 @@ def rating_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return updated.select("driver_id", "n_scores", "score_sum", "rating")
 
 
-def delete_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete inactive drivers unless rated above 4; writes the new driver snapshot."""
+def delete_drivers(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
+    """Delete inactive drivers unless rated above 4; writes the new driver snapshot.
+
+    In raise mode a single refused request fails the job before anything is written.
+    """
     t = Tables(spark, data_dir)
     rated = ratings.driver_rating(t.driver, distinct_rides(t.ride), distinct_feedback(t.feedback))
     requested = t.driver.where(F.col("status") == "inactive")
     decisions = materialize(spark, guards.driver_deletion(t.driver, rated, requested), "driver_deletions")
+    if on_error == "raise":
+        guards.raise_if_rejected(decisions.where(F.col("decision") == "refused"), "driver deletion", "driver_id")
     gone = decisions.where(F.col("decision") == "deleted").select("driver_id")
     _write_table(spark, t.driver.join(gone, "driver_id", "left_anti"), "driver_snapshot")
     return decisions

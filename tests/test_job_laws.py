@@ -103,3 +103,18 @@ def test_audit_lists_every_rule(spark, sf001):
     audit = ingest.integrity_audit(spark, sf001)
     assert audit.count() == 23
     assert audit.where("n_bad < 0").count() == 0
+
+
+def test_delete_drivers_modes(spark, sf001):
+    decisions = jobs.delete_drivers(spark, sf001)
+    t = Tables(spark, sf001)
+    assert decisions.count() == t.driver.where("status = 'inactive'").count()
+    rated = {r["driver_id"]: r["rating"] for r in jobs.driver_rating(spark, sf001).collect()}
+    for r in decisions.collect():
+        refused = rated[r["driver_id"]] is not None and rated[r["driver_id"]] > 4
+        assert r["decision"] == ("refused" if refused else "deleted")
+    if decisions.where("decision = 'refused'").count():
+        from farebox.operators.guards import RejectedRowsError
+
+        with pytest.raises(RejectedRowsError):
+            jobs.delete_drivers(spark, sf001, on_error="raise")
