@@ -296,3 +296,117 @@ ORACLE_SQL = {
                  FROM b) GROUP BY 1, 2"""
     ),
 }
+
+
+def _sat(group_sql: str, key: str, rides_sql: str) -> str:
+    return _q(
+        f"""SELECT {key}, count(*) AS n_rides, count(*) FILTER (WHERE n > 0) AS n_reviewed, sum(n) AS n_scores,
+             CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS mean_score,
+             sum(c1) AS n_score_1, sum(c2) AS n_score_2, sum(c3) AS n_score_3, sum(c4) AS n_score_4, sum(c5) AS n_score_5,
+             CASE WHEN sum(n) > 0 THEN (sum(c4) + sum(c5)) / sum(n) END AS share_high,
+             CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE n > 0)) / count(*) END AS share_reviewed
+           FROM (SELECT x.ride_id, {group_sql} AS {key}, count(f.score) AS n, coalesce(sum(f.score), 0) AS s,
+                   count(*) FILTER (WHERE f.score = 1) AS c1, count(*) FILTER (WHERE f.score = 2) AS c2,
+                   count(*) FILTER (WHERE f.score = 3) AS c3, count(*) FILTER (WHERE f.score = 4) AS c4,
+                   count(*) FILTER (WHERE f.score = 5) AS c5
+                 FROM ({rides_sql}) x LEFT JOIN fb f ON f.ride_id = x.ride_id AND f.score BETWEEN 1 AND 5
+                 GROUP BY x.ride_id, {group_sql})
+           GROUP BY {key}"""
+    )
+
+
+ORACLE_SQL.update({
+    "client_satisfaction_by_client": _sat(
+        "x.client_id", "client_id", "SELECT ride_id, client_id FROM chk WHERE reason IS NULL AND client_id IS NOT NULL"
+    ),
+    "client_lifetime_value": _q(
+        """SELECT c.client_id,
+             (SELECT count(*) FROM b WHERE b.client_id = c.client_id) AS n_orders,
+             count(pr.ride_id) AS n_rides, coalesce(sum(pr.total_price), 0) AS total_spent,
+             CASE WHEN count(pr.total_price) > 0 THEN sum(pr.total_price) / count(pr.total_price) END AS mean_price,
+             min(pr.started_at) AS first_ride_at, max(pr.started_at) AS last_ride_at
+           FROM client c LEFT JOIN pr ON pr.client_id = c.client_id GROUP BY c.client_id"""
+    ),
+    "vehicle_utilization": _q(
+        """SELECT v.transport_id, count(c.ride_id) AS n_rides, count(DISTINCT c.driver_id) AS n_drivers,
+             count(*) FILTER (WHERE c.reason IN ('tariff_mismatch', 'missing_tariff')) AS n_mismatch,
+             coalesce(sum(pr.distance_km), 0) AS total_km, coalesce(sum(pr.total_price), 0) AS revenue
+           FROM vehicle v LEFT JOIN chk c ON c.transport_id = v.transport_id
+           LEFT JOIN pr ON pr.ride_id = c.ride_id GROUP BY v.transport_id"""
+    ),
+    "model_usage": _q(
+        """SELECT m.model_id, m.name, (SELECT count(*) FROM vehicle v WHERE v.model_id = m.model_id) AS n_vehicles,
+             count(pr.ride_id) AS n_rides, coalesce(sum(pr.distance_km), 0) AS total_km, coalesce(sum(pr.total_price), 0) AS revenue
+           FROM vehicle_model m LEFT JOIN pr ON pr.model_id = m.model_id GROUP BY m.model_id, m.name"""
+    ),
+    "discount_usage_monthly": _q(
+        """SELECT CAST(date_trunc('month', d.ordered_at) AS DATE) AS month, d.discount_name, count(DISTINCT d.order_id) AS n_orders,
+             count(pr.ride_id) FILTER (WHERE pr.total_price IS NOT NULL) AS n_priced_rides,
+             coalesce(sum(CASE WHEN pr.total_price IS NOT NULL THEN (pr.distance_km * CAST(pr.price_per_km AS DOUBLE)
+                 + CAST(pr.services_total AS DOUBLE)) * CAST(pr.rate AS DOUBLE) END), 0) AS discount_amount
+           FROM disc d LEFT JOIN pr ON pr.order_id = d.order_id
+           WHERE d.discount_name IS NOT NULL GROUP BY 1, 2"""
+    ),
+    "driver_rating_monthly": _q(
+        """SELECT driver_id, month, n_scores, mean_score,
+             sum(n_scores) OVER w AS cumulative_n, sum(s) OVER w / sum(n_scores) OVER w AS cumulative_rating
+           FROM (SELECT driver_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+                   count(*) AS n_scores, avg(score) AS mean_score, sum(score) AS s
+                 FROM scores GROUP BY 1, 2)
+           WINDOW w AS (PARTITION BY driver_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+    ),
+    "order_trends_daily": _q(
+        """SELECT m.day, coalesce(n_orders, 0) AS n_orders, coalesce(n_clients, 0) AS n_clients,
+             coalesce(n_with_ride, 0) AS n_with_ride,
+             CASE WHEN coalesce(n_orders, 0) > 0 THEN n_with_ride / n_orders END AS ride_share,
+             coalesce(n_orders, 0) - lag(coalesce(n_orders, 0)) OVER (ORDER BY m.day) AS orders_change
+           FROM (SELECT CAST(unnest(generate_series(min(CAST(ordered_at AS DATE)), max(CAST(ordered_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM b) m
+           LEFT JOIN (SELECT CAST(ordered_at AS DATE) AS day, count(*) AS n_orders, count(DISTINCT client_id) AS n_clients,
+                        count(*) FILTER (WHERE order_id IN (SELECT order_id FROM ride)) AS n_with_ride
+                      FROM b GROUP BY 1) x ON x.day = m.day"""
+    ),
+    "start_zone_demand": _q(
+        """SELECT CAST(floor(start_lon * 100) AS BIGINT) AS zone_x, CAST(floor(start_lat * 100) AS BIGINT) AS zone_y,
+             count(*) AS n_orders, count(DISTINCT client_id) AS n_clients, avg(distance_km) AS mean_distance_km
+           FROM (SELECT b.*, bd.distance_km FROM b JOIN bd ON b.order_id = bd.order_id
+                 WHERE b.start_lon IS NOT NULL AND b.start_lat IS NOT NULL AND abs(b.start_lon) <= 180 AND abs(b.start_lat) <= 90)
+           GROUP BY 1, 2"""
+    ),
+    "ride_speed_outliers": _q(
+        """SELECT ride_id, duration_s, distance_km, speed_kmh, reason FROM (
+             SELECT r.ride_id, date_diff('second', r.started_at, r.finished_at) AS duration_s, bd.distance_km,
+               CASE WHEN date_diff('second', r.started_at, r.finished_at) <> 0
+                    THEN bd.distance_km / (date_diff('second', r.started_at, r.finished_at) / 3600.0) END AS speed_kmh,
+               CASE WHEN r.finished_at IS NULL THEN 'not_finished'
+                    WHEN date_diff('second', r.started_at, r.finished_at) <= 0 THEN 'non_positive_duration'
+                    WHEN bd.distance_km / (date_diff('second', r.started_at, r.finished_at) / 3600.0) > 150 THEN 'too_fast' END AS reason
+             FROM r LEFT JOIN bd ON r.order_id = bd.order_id) WHERE reason IS NOT NULL"""
+    ),
+    "low_rated_rides": _q(
+        """SELECT fb.feedback_id, fb.ride_id, fb.score, r.driver_id, r.transport_id, b.tariff_id,
+             nullif(regexp_replace(fb.comment, '^\\s+|\\s+$', '', 'g'), '') AS comment, fb.created_at
+           FROM fb JOIN r ON fb.ride_id = r.ride_id LEFT JOIN b ON r.order_id = b.order_id WHERE fb.score IN (1, 2)"""
+    ),
+    "validate_coordinates": _q(
+        """SELECT * FROM (
+             SELECT 'booking' AS source, order_id AS owner_id,
+               CASE WHEN start_lon IS NULL OR start_lat IS NULL THEN 'start_missing'
+                    WHEN abs(start_lon) > 180 OR abs(start_lat) > 90 THEN 'start_out_of_range' END AS reason FROM b
+             UNION ALL SELECT 'booking', order_id,
+               CASE WHEN end_lon IS NULL OR end_lat IS NULL THEN 'end_missing'
+                    WHEN abs(end_lon) > 180 OR abs(end_lat) > 90 THEN 'end_out_of_range' END FROM b
+             UNION ALL SELECT 'booking', order_id, 'same_point' FROM b
+               WHERE start_lon = end_lon AND start_lat = end_lat AND abs(start_lon) <= 180 AND abs(start_lat) <= 90
+             UNION ALL SELECT 'client', client_id,
+               CASE WHEN home_lon IS NULL OR home_lat IS NULL THEN 'home_missing'
+                    WHEN abs(home_lon) > 180 OR abs(home_lat) > 90 THEN 'home_out_of_range' END
+               FROM client WHERE home_lon IS NOT NULL OR home_lat IS NOT NULL) WHERE reason IS NOT NULL"""
+    ),
+    "rating_after_delete": _q(
+        """SELECT d.driver_id, count(s.score) AS n_scores, coalesce(sum(s.score), 0) AS score_sum,
+             CASE WHEN count(s.score) > 0 THEN sum(s.score) / count(s.score) END AS rating
+           FROM driver d LEFT JOIN scores s ON s.driver_id = d.driver_id AND s.score NOT IN (1, 2)
+           WHERE d.driver_id IN (SELECT r.driver_id FROM fb JOIN r ON fb.ride_id = r.ride_id WHERE fb.score IN (1, 2))
+           GROUP BY d.driver_id"""
+    ),
+})
