@@ -280,12 +280,29 @@ ORACLE_SQL = {
                    lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel, count(*) AS n_orders FROM b GROUP BY 1, 2)"""
     ),
     "integrity_audit": _q(
-        """SELECT 'booking' AS table_name, 'orphan_client_id' AS rule,
-             count(*) FILTER (WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client)) AS n_bad FROM booking
-           UNION ALL SELECT 'ride', 'orphan_order_id', count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM booking)) FROM ride
-           UNION ALL SELECT 'ride', 'duplicate_order', (SELECT count(*) FROM (SELECT order_id FROM r GROUP BY order_id HAVING count(*) > 1))
-           UNION ALL SELECT 'booking', 'duplicate_key', (SELECT count(*) FROM (SELECT order_id FROM booking GROUP BY order_id HAVING count(*) > 1))
-           UNION ALL SELECT 'feedback', 'orphan_ride_id', count(*) FILTER (WHERE ride_id NOT IN (SELECT ride_id FROM ride)) FROM feedback"""
+        """SELECT 'client' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE client_id IS NULL) AS n_bad FROM client
+           UNION ALL SELECT 'client', 'duplicate_key', (SELECT count(*) FROM (SELECT client_id FROM client WHERE client_id IS NOT NULL GROUP BY client_id HAVING count(*) > 1))
+           UNION ALL SELECT 'driver' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE driver_id IS NULL) AS n_bad FROM driver
+           UNION ALL SELECT 'driver', 'duplicate_key', (SELECT count(*) FROM (SELECT driver_id FROM driver WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) > 1))
+           UNION ALL SELECT 'vehicle' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE transport_id IS NULL) AS n_bad FROM vehicle
+           UNION ALL SELECT 'vehicle', 'duplicate_key', (SELECT count(*) FROM (SELECT transport_id FROM vehicle WHERE transport_id IS NOT NULL GROUP BY transport_id HAVING count(*) > 1))
+           UNION ALL SELECT 'booking' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE order_id IS NULL) AS n_bad FROM booking
+           UNION ALL SELECT 'booking', 'duplicate_key', (SELECT count(*) FROM (SELECT order_id FROM booking WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1))
+           UNION ALL SELECT 'ride' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE ride_id IS NULL) AS n_bad FROM ride
+           UNION ALL SELECT 'ride', 'duplicate_key', (SELECT count(*) FROM (SELECT ride_id FROM ride WHERE ride_id IS NOT NULL GROUP BY ride_id HAVING count(*) > 1))
+           UNION ALL SELECT 'feedback' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE feedback_id IS NULL) AS n_bad FROM feedback
+           UNION ALL SELECT 'feedback', 'duplicate_key', (SELECT count(*) FROM (SELECT feedback_id FROM feedback WHERE feedback_id IS NOT NULL GROUP BY feedback_id HAVING count(*) > 1))
+           UNION ALL SELECT 'booking', 'orphan_client_id', count(*) FILTER (WHERE client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM client p WHERE p.client_id = x.client_id)) FROM booking x
+           UNION ALL SELECT 'booking', 'orphan_tariff_id', count(*) FILTER (WHERE tariff_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tariff p WHERE p.tariff_id = x.tariff_id)) FROM booking x
+           UNION ALL SELECT 'order_service', 'orphan_order_id', count(*) FILTER (WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM booking p WHERE p.order_id = x.order_id)) FROM order_service x
+           UNION ALL SELECT 'order_service', 'orphan_service_type_id', count(*) FILTER (WHERE service_type_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM service_type p WHERE p.service_type_id = x.service_type_id)) FROM order_service x
+           UNION ALL SELECT 'ride', 'orphan_order_id', count(*) FILTER (WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM booking p WHERE p.order_id = x.order_id)) FROM ride x
+           UNION ALL SELECT 'ride', 'orphan_driver_id', count(*) FILTER (WHERE driver_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM driver p WHERE p.driver_id = x.driver_id)) FROM ride x
+           UNION ALL SELECT 'ride', 'orphan_transport_id', count(*) FILTER (WHERE transport_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vehicle p WHERE p.transport_id = x.transport_id)) FROM ride x
+           UNION ALL SELECT 'vehicle', 'orphan_model_id', count(*) FILTER (WHERE model_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vehicle_model p WHERE p.model_id = x.model_id)) FROM vehicle x
+           UNION ALL SELECT 'vehicle', 'orphan_tariff_id', count(*) FILTER (WHERE tariff_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tariff p WHERE p.tariff_id = x.tariff_id)) FROM vehicle x
+           UNION ALL SELECT 'feedback', 'orphan_ride_id', count(*) FILTER (WHERE ride_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ride p WHERE p.ride_id = x.ride_id)) FROM feedback x
+           UNION ALL SELECT 'ride', 'duplicate_order', (SELECT count(*) FROM (SELECT order_id FROM r GROUP BY order_id HAVING count(DISTINCT ride_id) > 1))"""
     ),
     "late_booking_arrivals": _q(
         """SELECT month, channel, count(*) AS n_orders, count(*) FILTER (WHERE delay_h > 1) AS n_late,
