@@ -316,7 +316,11 @@ ORACLE_SQL = {
 
 
 def _sat(group_sql: str, key: str, rides_sql: str) -> str:
-    return _q(
+    return _q(_sat_body(group_sql, key, rides_sql))
+
+
+def _sat_body(group_sql: str, key: str, rides_sql: str) -> str:
+    return (
         f"""SELECT {key}, count(*) AS n_rides, count(*) FILTER (WHERE n > 0) AS n_reviewed, sum(n) AS n_scores,
              CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS mean_score,
              sum(c1) AS n_score_1, sum(c2) AS n_score_2, sum(c3) AS n_score_3, sum(c4) AS n_score_4, sum(c5) AS n_score_5,
@@ -427,3 +431,68 @@ ORACLE_SQL.update({
            GROUP BY d.driver_id"""
     ),
 })
+
+
+_CLEAN_CHANNEL = "lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g'))"
+
+ORACLE_SQL.update({
+    "client_satisfaction_by_service_type": "WITH " + BASE + ",\nsat AS (" + _sat_body(
+        "x.service_type_id", "service_type_id",
+        "SELECT DISTINCT c.ride_id, os.service_type_id FROM chk c JOIN order_service os ON os.order_id = c.order_id "
+        "WHERE c.reason IS NULL AND os.service_type_id IS NOT NULL",
+    ) + "),\nq AS (" + (
+        """SELECT st.service_type_id, coalesce(n_rides, 0) AS n_rides, coalesce(n_reviewed, 0) AS n_reviewed,
+             coalesce(n_scores, 0) AS n_scores, mean_score, coalesce(n_score_1, 0) AS n_score_1,
+             coalesce(n_score_2, 0) AS n_score_2, coalesce(n_score_3, 0) AS n_score_3, coalesce(n_score_4, 0) AS n_score_4,
+             coalesce(n_score_5, 0) AS n_score_5, share_high, share_reviewed
+           FROM service_type st LEFT JOIN sat s ON s.service_type_id = st.service_type_id"""
+    ) + ")\nSELECT * FROM q",
+    "order_trends_weekly": _q(
+        """SELECT m.week_start, coalesce(n_orders, 0) AS n_orders, coalesce(n_clients, 0) AS n_clients,
+             coalesce(n_with_ride, 0) AS n_with_ride,
+             CASE WHEN coalesce(n_orders, 0) > 0 THEN n_with_ride / n_orders END AS ride_share,
+             coalesce(n_orders, 0) - lag(coalesce(n_orders, 0)) OVER (ORDER BY m.week_start) AS orders_change
+           FROM (SELECT CAST(unnest(generate_series(min(date_trunc('week', ordered_at)), max(date_trunc('week', ordered_at)), INTERVAL 7 DAY)) AS DATE) AS week_start FROM b) m
+           LEFT JOIN (SELECT CAST(date_trunc('week', ordered_at) AS DATE) AS week_start, count(*) AS n_orders,
+                        count(DISTINCT client_id) AS n_clients,
+                        count(*) FILTER (WHERE order_id IN (SELECT order_id FROM ride)) AS n_with_ride
+                      FROM b GROUP BY 1) x ON x.week_start = m.week_start"""
+    ),
+    "driver_daily_utilization": _q(
+        """SELECT c.driver_id, CAST(c.started_at AS DATE) AS day, count(*) AS n_rides,
+             coalesce(sum(CASE WHEN c.finished_at > c.started_at THEN epoch_us(c.finished_at - c.started_at) / 60000000.0 END), 0) AS busy_minutes,
+             count(*) FILTER (WHERE c.reason IS NULL) AS n_accepted, coalesce(sum(pr.total_price), 0) AS revenue
+           FROM chk c LEFT JOIN pr ON pr.ride_id = c.ride_id WHERE c.driver_id IS NOT NULL GROUP BY 1, 2"""
+    ),
+    "dedupe_bookings": _q(
+        f"""SELECT order_id, client_id, ordered_at, tariff_id, start_lon, start_lat, end_lon, end_lat,
+             {_CLEAN_CHANNEL} AS channel, pickup_note, received_at FROM b"""
+    ),
+    "stream_bookings_dedupe": _q("SELECT * FROM b"),
+    "stream_feedback_alerts": _q(
+        """SELECT c.change_id, c.feedback_id, c.ride_id, r.driver_id, c.score, c.changed_at
+           FROM (SELECT DISTINCT * FROM feedback_change) c LEFT JOIN r ON r.ride_id = c.ride_id
+           WHERE c.sign = 1 AND c.score IN (1, 2)"""
+    ),
+    "stream_driver_ratings": _q(
+        """SELECT r.driver_id, sum(c.sign) AS n_scores, sum(c.sign * c.score) AS score_sum,
+             CASE WHEN sum(c.sign) <> 0 THEN sum(c.sign * c.score) / sum(c.sign) END AS rating
+           FROM (SELECT DISTINCT * FROM feedback_change) c JOIN r ON r.ride_id = c.ride_id
+           WHERE c.score BETWEEN 1 AND 5 AND r.driver_id IS NOT NULL GROUP BY r.driver_id"""
+    ),
+    "stream_hourly_orders": _q(
+        """SELECT date_trunc('hour', ordered_at) AS hour_start, tariff_id, count(*) AS n_orders,
+             count(DISTINCT client_id) AS n_clients FROM b GROUP BY 1, 2"""
+    ),
+    "stream_ride_prices": _q(
+        """SELECT c.ride_id, CASE WHEN c.reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, c.reason,
+             pr.distance_km, pr.total_price
+           FROM chk c LEFT JOIN pr ON pr.ride_id = c.ride_id"""
+    ),
+    "apply_feedback_changes": _q("SELECT feedback_id, ride_id, score FROM fb"),
+    "upsert_priced_rides": _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr"),
+    "ingest_bookings": _q(
+        "SELECT d.order_id, d.client_id, d.ordered_at, b.tariff_id, d.discount_id FROM disc d JOIN b ON b.order_id = d.order_id"
+    ),
+    "ingest_feedback": _q("SELECT * FROM ratings"),
+})
