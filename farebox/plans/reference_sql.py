@@ -11,7 +11,9 @@ from __future__ import annotations
 from farebox.functions.geo import VINCENTY_STEPS, WGS84_A, WGS84_B, WGS84_F
 
 
-def vincenty_ctes(src: str, tag: str, lon1: str, lat1: str, lon2: str, lat2: str, out: str = "distance_km") -> str:
+def vincenty_ctes(
+    src: str, tag: str, lon1: str, lat1: str, lon2: str, lat2: str, out: str = "distance_km", materialized: bool = False
+) -> str:
     """CTEs ending in ``tag``: every column of ``src`` plus ``out``, the WGS84 geodesic in km."""
     f = repr(WGS84_F)
     ok = (
@@ -63,7 +65,7 @@ def vincenty_ctes(src: str, tag: str, lon1: str, lat1: str, lon2: str, lat2: str
         f"- {big_b} / 6 * _c2sm * (-3 + 4 * _ss * _ss) * (-3 + 4 * _c2sm * _c2sm))))"
     )
     parts.append(
-        f"""{tag} AS (SELECT * EXCLUDE (_ok, _L, _u1, _u2, _su1, _cu1, _su2, _cu2, _ss, _cs, _sig, _sa, _c2a, _c2sm,
+        f"""{tag} AS {'MATERIALIZED ' if materialized else ''}(SELECT * EXCLUDE (_ok, _L, _u1, _u2, _su1, _cu1, _su2, _cu2, _ss, _cs, _sig, _sa, _c2a, _c2sm,
                 {', '.join(f'_lam{k}' for k in range(VINCENTY_STEPS + 1))}),
               CASE WHEN _ok THEN {WGS84_B!r} * {big_a} * (_sig - {dsig}) / 1000.0 END AS {out}
             FROM {prev})"""
@@ -496,3 +498,25 @@ ORACLE_SQL.update({
     ),
     "ingest_feedback": _q("SELECT * FROM ratings"),
 })
+
+
+_HOME_TRIPS = """th AS MATERIALIZED (
+  SELECT b.order_id, b.client_id, b.start_lon, b.start_lat, c.home_lon, c.home_lat
+  FROM b JOIN client c ON b.client_id = c.client_id
+  WHERE b.start_lon IS NOT NULL AND b.start_lat IS NOT NULL AND abs(b.start_lon) <= 180 AND abs(b.start_lat) <= 90
+    AND c.home_lon IS NOT NULL AND c.home_lat IS NOT NULL AND abs(c.home_lon) <= 180 AND abs(c.home_lat) <= 90),
+""" + vincenty_ctes("th", "thd", "start_lon", "start_lat", "home_lon", "home_lat", "d", materialized=True)
+
+ORACLE_SQL.update({
+    "trips_from_home": "WITH " + BASE + ",\n" + _HOME_TRIPS + """,
+q AS (SELECT client_id, count(*) AS n_orders, count(*) FILTER (WHERE d <= 0.5) AS n_from_home,
+        (count(*) FILTER (WHERE d <= 0.5)) / count(*) AS home_share, avg(d) AS mean_home_distance_km
+      FROM thd GROUP BY client_id)
+SELECT * FROM q""",
+    "origin_destination_matrix": _q(
+        """SELECT CAST(floor(b.start_lon * 100) AS BIGINT) AS from_x, CAST(floor(b.start_lat * 100) AS BIGINT) AS from_y,
+             CAST(floor(b.end_lon * 100) AS BIGINT) AS to_x, CAST(floor(b.end_lat * 100) AS BIGINT) AS to_y,
+             count(*) AS n_orders, avg(bd.distance_km) AS mean_distance_km
+           FROM b JOIN bd ON b.order_id = bd.order_id WHERE bd.distance_km IS NOT NULL GROUP BY 1, 2, 3, 4"""
+    ),
+})

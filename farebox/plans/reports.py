@@ -21,6 +21,7 @@ from farebox.operators.dedupe import distinct_bookings, distinct_feedback, disti
 from farebox.operators.guards import tariff_check
 from farebox.plans.common import checked_rides
 from farebox.plans.ranking import dense_rank_desc
+from farebox.plans.skew import salted_join
 from farebox.sources.tables import Tables, new_output_dir
 
 def _zero_dec():
@@ -584,8 +585,8 @@ def trips_from_home(spark: SparkSession, data_dir: str, radius_km: float = 0.5)
     starts = distinct_bookings(t.booking).where(
         F.col("client_id").isNotNull() & valid_point(F.col("start_lon"), F.col("start_lat"))
     ).select("order_id", "client_id", "start_lon", "start_lat")
-    # A hot client skews this join; adaptive execution splits skewed partitions.
-    joined = starts.join(homes, "client_id")
+    # One account may place a large share of all bookings: salt its rows.
+    joined = salted_join(starts, homes, "client_id", spread_by="order_id")
     measured = with_geodesic_km(joined, "d", "start_lon", "start_lat", "home_lon", "home_lat")
     per = measured.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_orders"),

@@ -268,3 +268,17 @@ def test_batch_dominance_matches_brute_force():
     both = received & ordered
     assert (got["b_all"].to_numpy() == both.sum(axis=1)).all()
     assert (got["b_recent"].to_numpy() == (both & (o[None, :] >= s[:, None])).sum(axis=1)).all()
+
+
+def test_salted_join_equals_plain_join(spark):
+    from farebox.plans.skew import salted_join
+
+    # One hot key (1) with most rows, some cold keys, a NULL key and a key without a partner.
+    big = spark.createDataFrame(
+        [(i, 1 if i % 10 else (i % 7) + 2) for i in range(500)] + [(1000, None), (1001, 99)], "id bigint, k bigint"
+    )
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(1, 9)], "k bigint, v string")
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in salted_join(big, small, "k", "id", salts=8, hot_share=0.05, how=how).select("id", "k", "v").collect())
+        want = sorted(tuple(r) for r in big.join(small, "k", how).select("id", "k", "v").collect())
+        assert got == want
