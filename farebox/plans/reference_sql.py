@@ -131,7 +131,7 @@ def _q(body: str) -> str:
     return "WITH " + BASE + ",\nq AS (" + body + ")\nSELECT * FROM q"
 
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "priced_rides": _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr"),
     "services_total": _q("SELECT order_id, n_services, n_unpriced, services_total FROM svc"),
     "ride_distance": _q("SELECT r.ride_id, r.order_id, bd.distance_km FROM r LEFT JOIN bd ON r.order_id = bd.order_id"),
@@ -338,7 +338,7 @@ def _sat_body(group_sql: str, key: str, rides_sql: str) -> str:
     )
 
 
-ORACLE_SQL.update({
+REFERENCE_SQL.update({
     "client_satisfaction_by_client": _sat(
         "x.client_id", "client_id", "SELECT ride_id, client_id FROM chk WHERE reason IS NULL AND client_id IS NOT NULL"
     ),
@@ -437,7 +437,7 @@ ORACLE_SQL.update({
 
 _CLEAN_CHANNEL = "lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g'))"
 
-ORACLE_SQL.update({
+REFERENCE_SQL.update({
     "client_satisfaction_by_service_type": "WITH " + BASE + ",\nsat AS (" + _sat_body(
         "x.service_type_id", "service_type_id",
         "SELECT DISTINCT c.ride_id, os.service_type_id FROM chk c JOIN order_service os ON os.order_id = c.order_id "
@@ -507,7 +507,7 @@ _HOME_TRIPS = """th AS MATERIALIZED (
     AND c.home_lon IS NOT NULL AND c.home_lat IS NOT NULL AND abs(c.home_lon) <= 180 AND abs(c.home_lat) <= 90),
 """ + vincenty_ctes("th", "thd", "start_lon", "start_lat", "home_lon", "home_lat", "d", materialized=True)
 
-ORACLE_SQL.update({
+REFERENCE_SQL.update({
     "trips_from_home": "WITH " + BASE + ",\n" + _HOME_TRIPS + """,
 q AS (SELECT client_id, count(*) AS n_orders, count(*) FILTER (WHERE d <= 0.5) AS n_from_home,
         (count(*) FILTER (WHERE d <= 0.5)) / count(*) AS home_share, avg(d) AS mean_home_distance_km
