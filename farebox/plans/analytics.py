@@ -9,21 +9,18 @@ the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.geo import CLUSTER_LON_SCALE, grid_cell, valid_point
 from farebox.functions.timeutil import local_micros
 from farebox.operators.dedupe import distinct_bookings, distinct_feedback, distinct_rides
-from farebox.plans.common import checked_rides
-from farebox.plans.common import materialize
+from farebox.plans.common import checked_rides, materialize
 from farebox.sources.tables import Tables
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -311,4 +308,8 @@ def demand_forecast_by_tariff(
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"math", "Window"}]
+__all__ = [
+    "approx_distance_quantiles_by_tariff", "approx_distinct_clients_daily", "approx_fare_quantiles_by_tariff",
+    "approx_top_start_zones", "bernoulli_pick", "client_churn_model", "demand_forecast_by_tariff",
+    "feedback_score_model", "kmeans_fixed_point", "pickup_hotspot_clusters", "sample_rides_for_audit",
+]

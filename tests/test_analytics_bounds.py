@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from farebox.functions.geo import CLUSTER_LON_SCALE, grid_cell, valid_point
-from farebox.operators.dedupe import distinct_bookings, distinct_feedback, distinct_rides
-from farebox.plans import analytics, jobs
+from farebox.operators.dedupe import distinct_bookings, distinct_feedback
+from farebox.plans import analytics
 from farebox.plans.common import checked_rides
 from farebox.sources.tables import Tables
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 import pytest
@@ -12,7 +11,7 @@ from farebox.functions.geo import geodesic_km_numpy, with_geodesic_km
 from farebox.functions.text import clean_comment, normalize_channel
 from farebox.operators import discounts, guards, pricing, ratings
 from farebox.operators.dedupe import distinct_bookings
-from tests.frames import DISCOUNTS, TARIFFS, booking, frame, ts, utc
+from tests.frames import DISCOUNTS, booking, frame, ts, utc
 
 
 def _by(df, key, col):
