@@ -131,63 +131,77 @@ def _q(body: str) -> str:
     return "WITH " + BASE + ",\nq AS (" + body + ")\nSELECT * FROM q"
 
 
-REFERENCE_SQL = {
-    "priced_rides": _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr"),
-    "services_total": _q("SELECT order_id, n_services, n_unpriced, services_total FROM svc"),
-    "ride_distance": _q("SELECT r.ride_id, r.order_id, bd.distance_km FROM r LEFT JOIN bd ON r.order_id = bd.order_id"),
-    "new_year_discount": _q(
+PRICED_RIDES_SQL = _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr")
+
+SERVICES_TOTAL_SQL = _q("SELECT order_id, n_services, n_unpriced, services_total FROM svc")
+
+RIDE_DISTANCE_SQL = _q("SELECT r.ride_id, r.order_id, bd.distance_km FROM r LEFT JOIN bd ON r.order_id = bd.order_id")
+
+NEW_YEAR_DISCOUNT_SQL = _q(
         "SELECT order_id, ordered_at, (month(ordered_at) = 12 AND day(ordered_at) = 31) AS is_new_year FROM b"
-    ),
-    "regular_client_discount": _q(
+    )
+
+REGULAR_CLIENT_DISCOUNT_SQL = _q(
         "SELECT order_id, client_id, n_recent, coalesce(n_recent >= 15, false) AS is_regular FROM seq"
-    ),
-    "tenth_order_discount": _q(
+    )
+
+TENTH_ORDER_DISCOUNT_SQL = _q(
         "SELECT order_id, client_id, order_no, coalesce(order_no % 10 = 0, false) AS is_tenth FROM seq"
-    ),
-    "assign_discount": _q("SELECT order_id, client_id, discount_id, discount_name, rate FROM disc"),
-    "check_tariff_match": _q(
+    )
+
+ASSIGN_DISCOUNT_SQL = _q("SELECT order_id, client_id, discount_id, discount_name, rate FROM disc")
+
+CHECK_TARIFF_MATCH_SQL = _q(
         "SELECT ride_id, order_tariff_id, vehicle_tariff_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM chk"
-    ),
-    "driver_rating": _q("SELECT * FROM ratings"),
-    "validate_passwords": _q(
+    )
+
+DRIVER_RATING_SQL = _q("SELECT * FROM ratings")
+
+VALIDATE_PASSWORDS_SQL = _q(
         """SELECT client_id, CAST(length(password) AS INT) AS password_length,
              CASE WHEN length(password) >= 6 THEN 'accepted' ELSE 'rejected' END AS status,
              CASE WHEN password IS NULL THEN 'missing' WHEN length(password) < 6 THEN 'too_short' END AS reason
            FROM client"""
-    ),
-    "validate_feedback_scores": _q(
+    )
+
+VALIDATE_FEEDBACK_SCORES_SQL = _q(
         """SELECT feedback_id, ride_id, score, reason FROM (
              SELECT fb.feedback_id, fb.ride_id, fb.score,
                CASE WHEN fb.score IS NULL THEN 'missing_score' WHEN fb.score NOT BETWEEN 1 AND 5 THEN 'score_out_of_range'
                     WHEN NOT EXISTS (SELECT 1 FROM ride x WHERE x.ride_id = fb.ride_id) THEN 'unknown_ride' END AS reason
              FROM fb) WHERE reason IS NOT NULL"""
-    ),
-    "tariff_mismatch_by_driver": _q(
+    )
+
+TARIFF_MISMATCH_BY_DRIVER_SQL = _q(
         """SELECT d.driver_id, count(c.ride_id) AS n_rides, count(c.reason) AS n_rejected,
              count(*) FILTER (WHERE c.reason = 'tariff_mismatch') AS n_mismatch,
              CASE WHEN count(c.ride_id) > 0 THEN (count(*) FILTER (WHERE c.reason = 'tariff_mismatch')) / count(c.ride_id) END AS mismatch_share
            FROM driver d LEFT JOIN chk c ON c.driver_id = d.driver_id GROUP BY d.driver_id"""
-    ),
-    "driver_rating_distribution": _q(
+    )
+
+DRIVER_RATING_DISTRIBUTION_SQL = _q(
         """SELECT band, count(x.driver_id) AS n_drivers, count(x.driver_id) / (SELECT count(*) FROM driver) AS share
            FROM (VALUES ('unrated'), ('below_3'), ('3_to_4'), ('above_4')) bands(band)
            LEFT JOIN (SELECT driver_id, CASE WHEN rating IS NULL THEN 'unrated' WHEN rating < 3 THEN 'below_3'
                         WHEN rating <= 4 THEN '3_to_4' ELSE 'above_4' END AS b FROM ratings) x ON x.b = bands.band
            GROUP BY band"""
-    ),
-    "ride_details": _q(
+    )
+
+RIDE_DETAILS_SQL = _q(
         """SELECT pr.ride_id, pr.order_id, pr.client_id, pr.ordered_at, pr.driver_id, pr.transport_id, pr.model_id,
              pr.tariff_id, pr.discount_id, pr.distance_km, pr.services_total, pr.total_price,
              coalesce((SELECT sum(score) FROM fb WHERE fb.ride_id = pr.ride_id AND score BETWEEN 1 AND 5), 0) AS score_sum,
              (SELECT count(*) FROM fb WHERE fb.ride_id = pr.ride_id AND score BETWEEN 1 AND 5) AS n_scores
            FROM pr"""
-    ),
-    "driver_top_revenue": _q(
+    )
+
+DRIVER_TOP_REVENUE_SQL = _q(
         """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, driver_id) AS INT) AS position, driver_id, revenue, n_rides
            FROM (SELECT driver_id, coalesce(sum(total_price), 0) AS revenue, count(*) AS n_rides FROM pr
                  WHERE driver_id IS NOT NULL GROUP BY driver_id) ORDER BY revenue DESC, driver_id LIMIT 10"""
-    ),
-    "client_satisfaction_by_tariff": _q(
+    )
+
+CLIENT_SATISFACTION_BY_TARIFF_SQL = _q(
         """SELECT tariff_id, count(*) AS n_rides, count(*) FILTER (WHERE n > 0) AS n_reviewed, sum(n) AS n_scores,
              CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS mean_score,
              sum(c1) AS n_score_1, sum(c2) AS n_score_2, sum(c3) AS n_score_3, sum(c4) AS n_score_4, sum(c5) AS n_score_5,
@@ -201,8 +215,9 @@ REFERENCE_SQL = {
                  FROM chk c LEFT JOIN fb f ON f.ride_id = c.ride_id AND f.score BETWEEN 1 AND 5
                  WHERE c.reason IS NULL GROUP BY c.ride_id, c.order_tariff_id)
            GROUP BY tariff_id"""
-    ),
-    "order_trends_monthly": _q(
+    )
+
+ORDER_TRENDS_MONTHLY_SQL = _q(
         """SELECT m.month, coalesce(n_orders, 0) AS n_orders, coalesce(n_clients, 0) AS n_clients,
              coalesce(n_with_ride, 0) AS n_with_ride,
              CASE WHEN coalesce(n_orders, 0) > 0 THEN n_with_ride / n_orders END AS ride_share,
@@ -212,8 +227,9 @@ REFERENCE_SQL = {
                         count(DISTINCT client_id) AS n_clients,
                         count(*) FILTER (WHERE order_id IN (SELECT order_id FROM ride)) AS n_with_ride
                       FROM b GROUP BY 1) x ON x.month = m.month"""
-    ),
-    "management_summary": _q(
+    )
+
+MANAGEMENT_SUMMARY_SQL = _q(
         """SELECT CASE GROUPING(month, tariff_id) WHEN 0 THEN 'month_tariff' WHEN 1 THEN 'month' ELSE 'total' END AS level,
              month, tariff_id, count(*) AS n_rides, sum(fare) AS fare, sum(services) AS services,
              sum(discount) AS discount, sum(total_price) AS net
@@ -222,51 +238,58 @@ REFERENCE_SQL = {
                    (distance_km * CAST(price_per_km AS DOUBLE) + CAST(services_total AS DOUBLE)) * CAST(rate AS DOUBLE) AS discount
                  FROM pr WHERE total_price IS NOT NULL)
            GROUP BY ROLLUP (month, tariff_id)"""
-    ),
-    "service_popularity": _q(
+    )
+
+SERVICE_POPULARITY_SQL = _q(
         """SELECT st.service_type_id, st.name, count(os.order_id) AS n_charges, count(DISTINCT os.order_id) AS n_orders,
              CAST(coalesce(sum(CASE WHEN os.order_id IS NOT NULL THEN st.price END), 0) AS DECIMAL(18,2)) AS gross,
              count(os.order_id) / (SELECT count(*) FROM order_service o JOIN service_type s USING (service_type_id)) AS share_of_charges
            FROM service_type st LEFT JOIN order_service os ON os.service_type_id = st.service_type_id
            GROUP BY st.service_type_id, st.name"""
-    ),
-    "tariff_revenue_per_km": _q(
+    )
+
+TARIFF_REVENUE_PER_KM_SQL = _q(
         """SELECT t.tariff_id, t.name, count(pr.ride_id) AS n_rides, coalesce(sum(pr.distance_km), 0) AS total_km,
              coalesce(sum(pr.total_price), 0) AS revenue,
              CASE WHEN coalesce(sum(pr.distance_km), 0) <> 0 THEN sum(pr.total_price) / sum(pr.distance_km) END AS revenue_per_km,
              CASE WHEN count(pr.ride_id) > 0 THEN sum(pr.total_price) / count(pr.ride_id) END AS mean_price
            FROM tariff t LEFT JOIN pr ON pr.tariff_id = t.tariff_id AND pr.total_price IS NOT NULL
            GROUP BY t.tariff_id, t.name"""
-    ),
-    "client_monthly_statement": _q(
+    )
+
+CLIENT_MONTHLY_STATEMENT_SQL = _q(
         """SELECT client_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(*) AS n_rides,
              sum(distance_km) AS total_km, sum(CAST(services_total AS DOUBLE)) AS services,
              sum((distance_km * CAST(price_per_km AS DOUBLE) + CAST(services_total AS DOUBLE)) * CAST(rate AS DOUBLE)) AS discount,
              sum(total_price) AS amount_due
            FROM pr WHERE total_price IS NOT NULL AND client_id IS NOT NULL GROUP BY 1, 2"""
-    ),
-    "unfulfilled_bookings": _q(
+    )
+
+UNFULFILLED_BOOKINGS_SQL = _q(
         """SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, tariff_id,
              lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel, count(*) AS n_orders,
              count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM ride)) AS n_unfulfilled,
              (count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM ride))) / count(*) AS unfulfilled_share
            FROM b GROUP BY 1, 2, 3"""
-    ),
-    "hourly_demand_profile": _q(
+    )
+
+HOURLY_DEMAND_PROFILE_SQL = _q(
         """SELECT CAST(w AS INT) AS weekday, CAST(h AS INT) AS hour, count(b.order_id) AS n_orders,
              count(b.order_id) / (SELECT count(*) FROM b) AS share,
              count(b.order_id) FILTER (WHERE b.order_id IN (SELECT order_id FROM ride)) AS n_with_ride
            FROM range(1, 8) wd(w) CROSS JOIN range(0, 24) hr(h)
            LEFT JOIN b ON isodow(b.ordered_at) = w AND hour(b.ordered_at) = h
            GROUP BY w, h"""
-    ),
-    "inactive_clients": _q(
+    )
+
+INACTIVE_CLIENTS_SQL = _q(
         """SELECT c.client_id, count(b.order_id) AS n_orders, max(b.ordered_at) AS last_ordered_at,
              CAST(date_diff('day', CAST(max(b.ordered_at) AS DATE), DATE '2025-01-01') AS INT) AS days_inactive
            FROM client c LEFT JOIN b ON b.client_id = c.client_id GROUP BY c.client_id
            HAVING count(b.order_id) = 0 OR max(b.ordered_at) < TIMESTAMP '2025-01-01' - INTERVAL 90 DAY"""
-    ),
-    "driver_shifts": _q(
+    )
+
+DRIVER_SHIFTS_SQL = _q(
         """SELECT driver_id, min(started_at) AS shift_start, max(started_at) AS last_start, count(*) AS n_rides,
              max(finished_at) AS shift_end,
              coalesce(sum(CASE WHEN finished_at > started_at THEN epoch_us(finished_at - started_at) / 60000000.0 END), 0) AS busy_minutes
@@ -275,13 +298,15 @@ REFERENCE_SQL = {
                                         OR started_at - lag(started_at) OVER w >= INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS new_shift
                        FROM r WHERE driver_id IS NOT NULL WINDOW w AS (PARTITION BY driver_id ORDER BY started_at, ride_id)))
            GROUP BY driver_id, shift_no"""
-    ),
-    "channel_mix_monthly": _q(
+    )
+
+CHANNEL_MIX_MONTHLY_SQL = _q(
         """SELECT month, channel, n_orders, n_orders / sum(n_orders) OVER (PARTITION BY month) AS share
            FROM (SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month,
                    lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel, count(*) AS n_orders FROM b GROUP BY 1, 2)"""
-    ),
-    "integrity_audit": _q(
+    )
+
+INTEGRITY_AUDIT_SQL = _q(
         """SELECT 'client' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE client_id IS NULL) AS n_bad FROM client
            UNION ALL SELECT 'client', 'duplicate_key', (SELECT count(*) FROM (SELECT client_id FROM client WHERE client_id IS NOT NULL GROUP BY client_id HAVING count(*) > 1))
            UNION ALL SELECT 'driver' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE driver_id IS NULL) AS n_bad FROM driver
@@ -305,16 +330,17 @@ REFERENCE_SQL = {
            UNION ALL SELECT 'vehicle', 'orphan_tariff_id', count(*) FILTER (WHERE tariff_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tariff p WHERE p.tariff_id = x.tariff_id)) FROM vehicle x
            UNION ALL SELECT 'feedback', 'orphan_ride_id', count(*) FILTER (WHERE ride_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ride p WHERE p.ride_id = x.ride_id)) FROM feedback x
            UNION ALL SELECT 'ride', 'duplicate_order', (SELECT count(*) FROM (SELECT order_id FROM r GROUP BY order_id HAVING count(DISTINCT ride_id) > 1))"""
-    ),
-    "late_booking_arrivals": _q(
+    )
+
+LATE_BOOKING_ARRIVALS_SQL = _q(
         """SELECT month, channel, count(*) AS n_orders, count(*) FILTER (WHERE delay_h > 1) AS n_late,
              (count(*) FILTER (WHERE delay_h > 1)) / count(*) AS late_share, max(delay_h) AS max_delay_hours
            FROM (SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month,
                    lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel,
                    (epoch_us(received_at) - (epoch_us(ordered_at) - CASE WHEN month(ordered_at) BETWEEN 4 AND 10 THEN 3 ELSE 2 END * 3600000000)) / 3600000000.0 AS delay_h
                  FROM b) GROUP BY 1, 2"""
-    ),
-}
+    )
+
 
 
 def _sat(group_sql: str, key: str, rides_sql: str) -> str:
@@ -338,47 +364,52 @@ def _sat_body(group_sql: str, key: str, rides_sql: str) -> str:
     )
 
 
-REFERENCE_SQL.update({
-    "client_satisfaction_by_client": _sat(
+CLIENT_SATISFACTION_BY_CLIENT_SQL = _sat(
         "x.client_id", "client_id", "SELECT ride_id, client_id FROM chk WHERE reason IS NULL AND client_id IS NOT NULL"
-    ),
-    "client_lifetime_value": _q(
+    )
+
+CLIENT_LIFETIME_VALUE_SQL = _q(
         """SELECT c.client_id,
              (SELECT count(*) FROM b WHERE b.client_id = c.client_id) AS n_orders,
              count(pr.ride_id) AS n_rides, coalesce(sum(pr.total_price), 0) AS total_spent,
              CASE WHEN count(pr.total_price) > 0 THEN sum(pr.total_price) / count(pr.total_price) END AS mean_price,
              min(pr.started_at) AS first_ride_at, max(pr.started_at) AS last_ride_at
            FROM client c LEFT JOIN pr ON pr.client_id = c.client_id GROUP BY c.client_id"""
-    ),
-    "vehicle_utilization": _q(
+    )
+
+VEHICLE_UTILIZATION_SQL = _q(
         """SELECT v.transport_id, count(c.ride_id) AS n_rides, count(DISTINCT c.driver_id) AS n_drivers,
              count(*) FILTER (WHERE c.reason IN ('tariff_mismatch', 'missing_tariff')) AS n_mismatch,
              coalesce(sum(pr.distance_km), 0) AS total_km, coalesce(sum(pr.total_price), 0) AS revenue
            FROM vehicle v LEFT JOIN chk c ON c.transport_id = v.transport_id
            LEFT JOIN pr ON pr.ride_id = c.ride_id GROUP BY v.transport_id"""
-    ),
-    "model_usage": _q(
+    )
+
+MODEL_USAGE_SQL = _q(
         """SELECT m.model_id, m.name, (SELECT count(*) FROM vehicle v WHERE v.model_id = m.model_id) AS n_vehicles,
              count(pr.ride_id) AS n_rides, coalesce(sum(pr.distance_km), 0) AS total_km, coalesce(sum(pr.total_price), 0) AS revenue
            FROM vehicle_model m LEFT JOIN pr ON pr.model_id = m.model_id GROUP BY m.model_id, m.name"""
-    ),
-    "discount_usage_monthly": _q(
+    )
+
+DISCOUNT_USAGE_MONTHLY_SQL = _q(
         """SELECT CAST(date_trunc('month', d.ordered_at) AS DATE) AS month, d.discount_name, count(DISTINCT d.order_id) AS n_orders,
              count(pr.ride_id) FILTER (WHERE pr.total_price IS NOT NULL) AS n_priced_rides,
              coalesce(sum(CASE WHEN pr.total_price IS NOT NULL THEN (pr.distance_km * CAST(pr.price_per_km AS DOUBLE)
                  + CAST(pr.services_total AS DOUBLE)) * CAST(pr.rate AS DOUBLE) END), 0) AS discount_amount
            FROM disc d LEFT JOIN pr ON pr.order_id = d.order_id
            WHERE d.discount_name IS NOT NULL GROUP BY 1, 2"""
-    ),
-    "driver_rating_monthly": _q(
+    )
+
+DRIVER_RATING_MONTHLY_SQL = _q(
         """SELECT driver_id, month, n_scores, mean_score,
              sum(n_scores) OVER w AS cumulative_n, sum(s) OVER w / sum(n_scores) OVER w AS cumulative_rating
            FROM (SELECT driver_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month,
                    count(*) AS n_scores, avg(score) AS mean_score, sum(score) AS s
                  FROM scores GROUP BY 1, 2)
            WINDOW w AS (PARTITION BY driver_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
-    ),
-    "order_trends_daily": _q(
+    )
+
+ORDER_TRENDS_DAILY_SQL = _q(
         """SELECT m.day, coalesce(n_orders, 0) AS n_orders, coalesce(n_clients, 0) AS n_clients,
              coalesce(n_with_ride, 0) AS n_with_ride,
              CASE WHEN coalesce(n_orders, 0) > 0 THEN n_with_ride / n_orders END AS ride_share,
@@ -387,15 +418,17 @@ REFERENCE_SQL.update({
            LEFT JOIN (SELECT CAST(ordered_at AS DATE) AS day, count(*) AS n_orders, count(DISTINCT client_id) AS n_clients,
                         count(*) FILTER (WHERE order_id IN (SELECT order_id FROM ride)) AS n_with_ride
                       FROM b GROUP BY 1) x ON x.day = m.day"""
-    ),
-    "start_zone_demand": _q(
+    )
+
+START_ZONE_DEMAND_SQL = _q(
         """SELECT CAST(floor(start_lon * 100) AS BIGINT) AS zone_x, CAST(floor(start_lat * 100) AS BIGINT) AS zone_y,
              count(*) AS n_orders, count(DISTINCT client_id) AS n_clients, avg(distance_km) AS mean_distance_km
            FROM (SELECT b.*, bd.distance_km FROM b JOIN bd ON b.order_id = bd.order_id
                  WHERE b.start_lon IS NOT NULL AND b.start_lat IS NOT NULL AND abs(b.start_lon) <= 180 AND abs(b.start_lat) <= 90)
            GROUP BY 1, 2"""
-    ),
-    "ride_speed_outliers": _q(
+    )
+
+RIDE_SPEED_OUTLIERS_SQL = _q(
         """SELECT ride_id, duration_s, distance_km, speed_kmh, reason FROM (
              SELECT r.ride_id, date_diff('second', r.started_at, r.finished_at) AS duration_s, bd.distance_km,
                CASE WHEN date_diff('second', r.started_at, r.finished_at) <> 0
@@ -404,13 +437,15 @@ REFERENCE_SQL.update({
                     WHEN date_diff('second', r.started_at, r.finished_at) <= 0 THEN 'non_positive_duration'
                     WHEN bd.distance_km / (date_diff('second', r.started_at, r.finished_at) / 3600.0) > 150 THEN 'too_fast' END AS reason
              FROM r LEFT JOIN bd ON r.order_id = bd.order_id) WHERE reason IS NOT NULL"""
-    ),
-    "low_rated_rides": _q(
+    )
+
+LOW_RATED_RIDES_SQL = _q(
         """SELECT fb.feedback_id, fb.ride_id, fb.score, r.driver_id, r.transport_id, b.tariff_id,
              nullif(regexp_replace(fb.comment, '^\\s+|\\s+$', '', 'g'), '') AS comment, fb.created_at
            FROM fb JOIN r ON fb.ride_id = r.ride_id LEFT JOIN b ON r.order_id = b.order_id WHERE fb.score IN (1, 2)"""
-    ),
-    "validate_coordinates": _q(
+    )
+
+VALIDATE_COORDINATES_SQL = _q(
         """SELECT * FROM (
              SELECT 'booking' AS source, order_id AS owner_id,
                CASE WHEN start_lon IS NULL OR start_lat IS NULL THEN 'start_missing'
@@ -424,21 +459,21 @@ REFERENCE_SQL.update({
                CASE WHEN home_lon IS NULL OR home_lat IS NULL THEN 'home_missing'
                     WHEN abs(home_lon) > 180 OR abs(home_lat) > 90 THEN 'home_out_of_range' END
                FROM client WHERE home_lon IS NOT NULL OR home_lat IS NOT NULL) WHERE reason IS NOT NULL"""
-    ),
-    "rating_after_delete": _q(
+    )
+
+RATING_AFTER_DELETE_SQL = _q(
         """SELECT d.driver_id, count(s.score) AS n_scores, coalesce(sum(s.score), 0) AS score_sum,
              CASE WHEN count(s.score) > 0 THEN sum(s.score) / count(s.score) END AS rating
            FROM driver d LEFT JOIN scores s ON s.driver_id = d.driver_id AND s.score NOT IN (1, 2)
            WHERE d.driver_id IN (SELECT r.driver_id FROM fb JOIN r ON fb.ride_id = r.ride_id WHERE fb.score IN (1, 2))
            GROUP BY d.driver_id"""
-    ),
-})
+    )
+
 
 
 _CLEAN_CHANNEL = "lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g'))"
 
-REFERENCE_SQL.update({
-    "client_satisfaction_by_service_type": "WITH " + BASE + ",\nsat AS (" + _sat_body(
+CLIENT_SATISFACTION_BY_SERVICE_TYPE_SQL = "WITH " + BASE + ",\nsat AS (" + _sat_body(
         "x.service_type_id", "service_type_id",
         "SELECT DISTINCT c.ride_id, os.service_type_id FROM chk c JOIN order_service os ON os.order_id = c.order_id "
         "WHERE c.reason IS NULL AND os.service_type_id IS NOT NULL",
@@ -448,8 +483,9 @@ REFERENCE_SQL.update({
              coalesce(n_score_2, 0) AS n_score_2, coalesce(n_score_3, 0) AS n_score_3, coalesce(n_score_4, 0) AS n_score_4,
              coalesce(n_score_5, 0) AS n_score_5, share_high, share_reviewed
            FROM service_type st LEFT JOIN sat s ON s.service_type_id = st.service_type_id"""
-    ) + ")\nSELECT * FROM q",
-    "order_trends_weekly": _q(
+    ) + ")\nSELECT * FROM q"
+
+ORDER_TRENDS_WEEKLY_SQL = _q(
         """SELECT m.week_start, coalesce(n_orders, 0) AS n_orders, coalesce(n_clients, 0) AS n_clients,
              coalesce(n_with_ride, 0) AS n_with_ride,
              CASE WHEN coalesce(n_orders, 0) > 0 THEN n_with_ride / n_orders END AS ride_share,
@@ -459,45 +495,56 @@ REFERENCE_SQL.update({
                         count(DISTINCT client_id) AS n_clients,
                         count(*) FILTER (WHERE order_id IN (SELECT order_id FROM ride)) AS n_with_ride
                       FROM b GROUP BY 1) x ON x.week_start = m.week_start"""
-    ),
-    "driver_daily_utilization": _q(
+    )
+
+DRIVER_DAILY_UTILIZATION_SQL = _q(
         """SELECT c.driver_id, CAST(c.started_at AS DATE) AS day, count(*) AS n_rides,
              coalesce(sum(CASE WHEN c.finished_at > c.started_at THEN epoch_us(c.finished_at - c.started_at) / 60000000.0 END), 0) AS busy_minutes,
              count(*) FILTER (WHERE c.reason IS NULL) AS n_accepted, coalesce(sum(pr.total_price), 0) AS revenue
            FROM chk c LEFT JOIN pr ON pr.ride_id = c.ride_id WHERE c.driver_id IS NOT NULL GROUP BY 1, 2"""
-    ),
-    "dedupe_bookings": _q(
+    )
+
+DEDUPE_BOOKINGS_SQL = _q(
         f"""SELECT order_id, client_id, ordered_at, tariff_id, start_lon, start_lat, end_lon, end_lat,
              {_CLEAN_CHANNEL} AS channel, pickup_note, received_at FROM b"""
-    ),
-    "stream_bookings_dedupe": _q("SELECT * FROM b"),
-    "stream_feedback_alerts": _q(
+    )
+
+STREAM_BOOKINGS_DEDUPE_SQL = _q("SELECT * FROM b")
+
+STREAM_FEEDBACK_ALERTS_SQL = _q(
         """SELECT c.change_id, c.feedback_id, c.ride_id, r.driver_id, c.score, c.changed_at
            FROM (SELECT DISTINCT * FROM feedback_change) c LEFT JOIN r ON r.ride_id = c.ride_id
            WHERE c.sign = 1 AND c.score IN (1, 2)"""
-    ),
-    "stream_driver_ratings": _q(
+    )
+
+STREAM_DRIVER_RATINGS_SQL = _q(
         """SELECT r.driver_id, sum(c.sign) AS n_scores, sum(c.sign * c.score) AS score_sum,
              CASE WHEN sum(c.sign) <> 0 THEN sum(c.sign * c.score) / sum(c.sign) END AS rating
            FROM (SELECT DISTINCT * FROM feedback_change) c JOIN r ON r.ride_id = c.ride_id
            WHERE c.score BETWEEN 1 AND 5 AND r.driver_id IS NOT NULL GROUP BY r.driver_id"""
-    ),
-    "stream_hourly_orders": _q(
+    )
+
+STREAM_HOURLY_ORDERS_SQL = _q(
         """SELECT date_trunc('hour', ordered_at) AS hour_start, tariff_id, count(*) AS n_orders,
              count(DISTINCT client_id) AS n_clients FROM b GROUP BY 1, 2"""
-    ),
-    "stream_ride_prices": _q(
+    )
+
+STREAM_RIDE_PRICES_SQL = _q(
         """SELECT c.ride_id, CASE WHEN c.reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, c.reason,
              pr.distance_km, pr.total_price
            FROM chk c LEFT JOIN pr ON pr.ride_id = c.ride_id"""
-    ),
-    "apply_feedback_changes": _q("SELECT feedback_id, ride_id, score FROM fb"),
-    "upsert_priced_rides": _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr"),
-    "ingest_bookings": _q(
+    )
+
+APPLY_FEEDBACK_CHANGES_SQL = _q("SELECT feedback_id, ride_id, score FROM fb")
+
+UPSERT_PRICED_RIDES_SQL = _q("SELECT ride_id, order_id, distance_km, services_total, rate, total_price FROM pr")
+
+INGEST_BOOKINGS_SQL = _q(
         "SELECT d.order_id, d.client_id, d.ordered_at, b.tariff_id, d.discount_id FROM disc d JOIN b ON b.order_id = d.order_id"
-    ),
-    "ingest_feedback": _q("SELECT * FROM ratings"),
-})
+    )
+
+INGEST_FEEDBACK_SQL = _q("SELECT * FROM ratings")
+
 
 
 _HOME_TRIPS = """th AS MATERIALIZED (
@@ -507,16 +554,74 @@ _HOME_TRIPS = """th AS MATERIALIZED (
     AND c.home_lon IS NOT NULL AND c.home_lat IS NOT NULL AND abs(c.home_lon) <= 180 AND abs(c.home_lat) <= 90),
 """ + vincenty_ctes("th", "thd", "start_lon", "start_lat", "home_lon", "home_lat", "d", materialized=True)
 
-REFERENCE_SQL.update({
-    "trips_from_home": "WITH " + BASE + ",\n" + _HOME_TRIPS + """,
+TRIPS_FROM_HOME_SQL = "WITH " + BASE + ",\n" + _HOME_TRIPS + """,
 q AS (SELECT client_id, count(*) AS n_orders, count(*) FILTER (WHERE d <= 0.5) AS n_from_home,
         (count(*) FILTER (WHERE d <= 0.5)) / count(*) AS home_share, avg(d) AS mean_home_distance_km
       FROM thd GROUP BY client_id)
-SELECT * FROM q""",
-    "origin_destination_matrix": _q(
+SELECT * FROM q"""
+
+ORIGIN_DESTINATION_MATRIX_SQL = _q(
         """SELECT CAST(floor(b.start_lon * 100) AS BIGINT) AS from_x, CAST(floor(b.start_lat * 100) AS BIGINT) AS from_y,
              CAST(floor(b.end_lon * 100) AS BIGINT) AS to_x, CAST(floor(b.end_lat * 100) AS BIGINT) AS to_y,
              count(*) AS n_orders, avg(bd.distance_km) AS mean_distance_km
            FROM b JOIN bd ON b.order_id = bd.order_id WHERE bd.distance_km IS NOT NULL GROUP BY 1, 2, 3, 4"""
-    ),
-})
+    )
+
+# Every statement above, by the name of the job it states.
+REFERENCE_SQL = {
+    "priced_rides": PRICED_RIDES_SQL,
+    "services_total": SERVICES_TOTAL_SQL,
+    "ride_distance": RIDE_DISTANCE_SQL,
+    "new_year_discount": NEW_YEAR_DISCOUNT_SQL,
+    "regular_client_discount": REGULAR_CLIENT_DISCOUNT_SQL,
+    "tenth_order_discount": TENTH_ORDER_DISCOUNT_SQL,
+    "assign_discount": ASSIGN_DISCOUNT_SQL,
+    "check_tariff_match": CHECK_TARIFF_MATCH_SQL,
+    "driver_rating": DRIVER_RATING_SQL,
+    "validate_passwords": VALIDATE_PASSWORDS_SQL,
+    "validate_feedback_scores": VALIDATE_FEEDBACK_SCORES_SQL,
+    "tariff_mismatch_by_driver": TARIFF_MISMATCH_BY_DRIVER_SQL,
+    "driver_rating_distribution": DRIVER_RATING_DISTRIBUTION_SQL,
+    "ride_details": RIDE_DETAILS_SQL,
+    "driver_top_revenue": DRIVER_TOP_REVENUE_SQL,
+    "client_satisfaction_by_tariff": CLIENT_SATISFACTION_BY_TARIFF_SQL,
+    "order_trends_monthly": ORDER_TRENDS_MONTHLY_SQL,
+    "management_summary": MANAGEMENT_SUMMARY_SQL,
+    "service_popularity": SERVICE_POPULARITY_SQL,
+    "tariff_revenue_per_km": TARIFF_REVENUE_PER_KM_SQL,
+    "client_monthly_statement": CLIENT_MONTHLY_STATEMENT_SQL,
+    "unfulfilled_bookings": UNFULFILLED_BOOKINGS_SQL,
+    "hourly_demand_profile": HOURLY_DEMAND_PROFILE_SQL,
+    "inactive_clients": INACTIVE_CLIENTS_SQL,
+    "driver_shifts": DRIVER_SHIFTS_SQL,
+    "channel_mix_monthly": CHANNEL_MIX_MONTHLY_SQL,
+    "integrity_audit": INTEGRITY_AUDIT_SQL,
+    "late_booking_arrivals": LATE_BOOKING_ARRIVALS_SQL,
+    "client_satisfaction_by_client": CLIENT_SATISFACTION_BY_CLIENT_SQL,
+    "client_lifetime_value": CLIENT_LIFETIME_VALUE_SQL,
+    "vehicle_utilization": VEHICLE_UTILIZATION_SQL,
+    "model_usage": MODEL_USAGE_SQL,
+    "discount_usage_monthly": DISCOUNT_USAGE_MONTHLY_SQL,
+    "driver_rating_monthly": DRIVER_RATING_MONTHLY_SQL,
+    "order_trends_daily": ORDER_TRENDS_DAILY_SQL,
+    "start_zone_demand": START_ZONE_DEMAND_SQL,
+    "ride_speed_outliers": RIDE_SPEED_OUTLIERS_SQL,
+    "low_rated_rides": LOW_RATED_RIDES_SQL,
+    "validate_coordinates": VALIDATE_COORDINATES_SQL,
+    "rating_after_delete": RATING_AFTER_DELETE_SQL,
+    "client_satisfaction_by_service_type": CLIENT_SATISFACTION_BY_SERVICE_TYPE_SQL,
+    "order_trends_weekly": ORDER_TRENDS_WEEKLY_SQL,
+    "driver_daily_utilization": DRIVER_DAILY_UTILIZATION_SQL,
+    "dedupe_bookings": DEDUPE_BOOKINGS_SQL,
+    "stream_bookings_dedupe": STREAM_BOOKINGS_DEDUPE_SQL,
+    "stream_feedback_alerts": STREAM_FEEDBACK_ALERTS_SQL,
+    "stream_driver_ratings": STREAM_DRIVER_RATINGS_SQL,
+    "stream_hourly_orders": STREAM_HOURLY_ORDERS_SQL,
+    "stream_ride_prices": STREAM_RIDE_PRICES_SQL,
+    "apply_feedback_changes": APPLY_FEEDBACK_CHANGES_SQL,
+    "upsert_priced_rides": UPSERT_PRICED_RIDES_SQL,
+    "ingest_bookings": INGEST_BOOKINGS_SQL,
+    "ingest_feedback": INGEST_FEEDBACK_SQL,
+    "trips_from_home": TRIPS_FROM_HOME_SQL,
+    "origin_destination_matrix": ORIGIN_DESTINATION_MATRIX_SQL,
+}
