@@ -567,6 +567,31 @@ ORIGIN_DESTINATION_MATRIX_SQL = _q(
            FROM b JOIN bd ON b.order_id = bd.order_id WHERE bd.distance_km IS NOT NULL GROUP BY 1, 2, 3, 4"""
     )
 
+STREAM_SLIDING_DEMAND_SQL = _q(
+    """SELECT ws AS window_start, ws + INTERVAL 60 MINUTE AS window_end, tariff_id, count(*) AS n_orders
+       FROM (SELECT b.tariff_id, time_bucket(INTERVAL 15 MINUTE, b.ordered_at) - k * INTERVAL 15 MINUTE AS ws
+             FROM b CROSS JOIN range(0, 4) t(k))
+       GROUP BY 1, 2, 3"""
+)
+
+STREAM_DRIVER_SHIFTS_SQL = DRIVER_SHIFTS_SQL.replace(
+    "max(finished_at) AS shift_end,\n             coalesce(sum(CASE WHEN finished_at > started_at THEN epoch_us(finished_at - started_at) / 60000000.0 END), 0) AS busy_minutes",
+    "",
+).replace("count(*) AS n_rides,", "count(*) AS n_rides")
+
+WRITE_FACT_LAYOUT_SQL = _q(
+    """SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(*) AS n_orders,
+         count(DISTINCT client_id) AS n_clients FROM b GROUP BY 1"""
+)
+
+GEO_POINTS_SQL = _q(
+    """SELECT kind, owner_id, CASE WHEN ok THEN lon END AS lon, CASE WHEN ok THEN lat END AS lat, ok AS valid
+       FROM (SELECT 'start' AS kind, order_id AS owner_id, start_lon AS lon, start_lat AS lat FROM b
+             UNION ALL SELECT 'end', order_id, end_lon, end_lat FROM b
+             UNION ALL SELECT 'home', client_id, home_lon, home_lat FROM client) p
+       CROSS JOIN LATERAL (SELECT coalesce(lon IS NOT NULL AND lat IS NOT NULL AND abs(lon) <= 180 AND abs(lat) <= 90, false) AS ok)"""
+)
+
 # Every statement above, by the name of the job it states.
 REFERENCE_SQL = {
     "priced_rides": PRICED_RIDES_SQL,
@@ -624,4 +649,8 @@ REFERENCE_SQL = {
     "ingest_feedback": INGEST_FEEDBACK_SQL,
     "trips_from_home": TRIPS_FROM_HOME_SQL,
     "origin_destination_matrix": ORIGIN_DESTINATION_MATRIX_SQL,
+    "stream_sliding_demand": STREAM_SLIDING_DEMAND_SQL,
+    "stream_driver_shifts": STREAM_DRIVER_SHIFTS_SQL,
+    "write_fact_layout": WRITE_FACT_LAYOUT_SQL,
+    "geo_points": GEO_POINTS_SQL,
 }
