@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+PLACE_BITS = 20
 _INVERSE = pow(BASE, -1, 1 << 64)
 _CODES = np.random.Generator(np.random.PCG64(20240117)).integers(1, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = {BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -55,13 +56,14 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
 
     A window is the tail of one run of ``width`` values and the head of the next, so two running
     minima give every window's minimum.  Value and position share one word: the position takes the
-    low bits, and values count as equal when their remaining high bits are.
+    low ``PLACE_BITS`` bits, and values count as equal when their remaining high bits are.
     """
     n = len(values) - width + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    bits = np.uint64(int(len(values)).bit_length())
-    low = (np.uint64(1) << bits) - np.uint64(1)
+    if len(values) >> PLACE_BITS:
+        raise ValueError("too many values for one call")
+    low = np.uint64((1 << PLACE_BITS) - 1)
     packed = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     packed[:len(values)] = (values & ~low) | np.arange(len(values), dtype=np.uint64)
     runs = packed.reshape(-1, width)
