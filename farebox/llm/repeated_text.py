@@ -218,6 +218,7 @@ def find_repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "tex
     unsettled = same.join(several, "sample_rank").select("rank", "times", "one.h", "one.start")
     unsettled = work.store(unsettled.mapInArrow(places, "rank long, times long, place long"), "unsettled")
     covered = _covered_text(texts, length, key_filter(unsettled, "place")).join(unsettled, ["place", "rank"])
+    work.drop("samples")
     covered = work.store(covered.dropDuplicates(["rank"]).select("rank", "times", "sample", "count", "covered"), "covered")
     open_ = covered.withColumn("open", F.array(F.struct(F.lit(0).alias("first"), (F.col("count") - 1).alias("last"))))
     for size in (PIECE, 1):
@@ -235,6 +236,7 @@ def find_repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "tex
     marked = reduce(DataFrame.unionByName, ranges)
     hits = runs.join(marked, "rank").select("h", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     spans = work.store(_islands(hits, "h"), "spans").withColumnRenamed("spans", into)
+    work.drop_all_but("spans")
     joined = docs.drop(into).withColumn("_h", F.xxhash64(text)).join(spans.withColumnRenamed("h", "_h"), "_h", "left").drop("_h")
     return joined.withColumn(into, F.coalesce(F.col(into), F.array().cast("array<struct<start: int, end: int>>")))
 

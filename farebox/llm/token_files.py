@@ -45,7 +45,7 @@ class TextEncoder:
         alone = [not w[0].isspace() or w[-1].isspace() for w in words]
         joined = len(words) - sum(alone)
         words[:] = [w for w, a in zip(words, alone) if not a] + [w for w, a in zip(words, alone) if a]
-        texts = ["".join(words[at:min(at + 4096, joined)]) for at in range(0, joined, 4096)] + words[joined:]
+        texts = ["".join(words[at:min(at + 64, joined)]) for at in range(0, joined, 64)] + words[joined:]
         ids = [np.array(e.ids, self.dtype) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         stream = np.concatenate(ids)
         ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in words])

@@ -38,6 +38,10 @@ class Workspace:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written.pop(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def drop_all_but(self, *names: str) -> None:
+        for name in set(self._written) - set(names):
+            self.drop(name)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
