@@ -28,7 +28,7 @@ class WordEncoder:
         space: str,
         cramped: str,
         words: str,
-        limit: int = 500_000,
+        limit: int = 250_000,
     ):
         self._encode = encode
         self._dtype = np.dtype(dtype)
@@ -70,11 +70,12 @@ class WordEncoder:
             self._known = {"": b""}
         known = self._known
         missing = list({w for w in words if w not in known})
-        if missing:
-            ids, counts = self._encode(missing)
+        for at in range(0, len(missing), 32_768):  # in portions, for the memory that encoding takes
+            portion = missing[at:at + 32_768]
+            ids, counts = self._encode(portion)
             raw = ids.astype(self._dtype).tobytes()
             stops = (np.cumsum(counts) * self._dtype.itemsize).tolist()
-            known.update(zip(missing, [raw[a:b] for a, b in zip([0, *stops], stops)]))
+            known.update(zip(portion, [raw[a:b] for a, b in zip([0, *stops], stops)]))
         found = [known[w] for w in words]
         ids = np.frombuffer(b"".join(found), self._dtype)
         counts = np.fromiter(map(len, found), np.int64, len(found)) // self._dtype.itemsize
