@@ -140,7 +140,8 @@ def fit_language_model(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = 50, sample_chars: int = 20_000
 ) -> LanguageModel:
     """Fit on at most ``sample_docs`` documents and ``sample_chars`` characters of every language named in ``docs``."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
+    # The language is part of the key, so that rows sharing an id are not mixed up.
+    rows = docs.select(F.xxhash64(id_col, lang_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
     spoken = rows.where(F.col("text").rlike(r"\p{L}"))
     found = sample_documents(spoken.select("id", "label"), spoken.select("id", "text"), sample_docs, sample_chars, per_label=True)
     return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["text"]}, sample_chars)
