@@ -14,8 +14,13 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def local_micros(ts_ntz: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock (NTZ) timestamp, read as written."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (NTZ) timestamp, read as written.
+
+    Built from the parts of the reading: differences of timestamps go through the session time zone and
+    move times that its clocks skip.
+    """
+    minutes = F.unix_date(F.to_date(ts_ntz)).cast("bigint") * 1440 + F.hour(ts_ntz) * 60 + F.minute(ts_ntz)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("bigint")
 
 
 def utc_offset_hours(ts_ntz: Column) -> Column:
@@ -28,11 +33,6 @@ def local_to_utc_micros(ts_ntz: Column) -> Column:
     return local_micros(ts_ntz) - utc_offset_hours(ts_ntz).cast("bigint") * F.lit(MICROS_PER_HOUR)
 
 
-def instant_micros(ts: Column) -> Column:
-    """Epoch microseconds of a TIMESTAMP instant."""
-    return F.unix_micros(ts)
-
-
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
@@ -41,13 +41,3 @@ def utc_wall_clock(ts: Column) -> Column:
 def month_start(ts_or_date: Column) -> Column:
     """First day of the calendar month, as DATE."""
     return F.trunc(F.to_date(ts_or_date), "month")
-
-
-def utc_instant(text: str) -> Column:
-    """A TIMESTAMP literal for an instant given in UTC, e.g. '2024-07-01 00:00:00'."""
-    return F.lit(text + "Z").cast("timestamp")
-
-
-def local_ts(text: str) -> Column:
-    """A TIMESTAMP_NTZ literal for a local wall-clock time."""
-    return F.lit(text).cast("timestamp_ntz")

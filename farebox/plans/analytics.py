@@ -104,8 +104,10 @@ def kmeans_fixed_point(
 
     Starts from Spark ML's k-means|| result; each round is one distributed
     pass that returns k means.  Rounds stop when no centre moves more than
-    ``tol`` (sums arrive in varying order, so the last bits may wobble).
-    Returns the centres and the assigned points.
+    ``tol`` (sums arrive in varying order, so the last bits may wobble).  A
+    centre without points moves to the point farthest from its own centre.
+    Returns the centres and the assigned points; raises ``RuntimeError`` when
+    ``max_rounds`` do not reach a fixed point.
     """
     points = points.cache()
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
@@ -120,10 +122,18 @@ def kmeans_fixed_point(
         )
         found = {r["cluster_id"]: (r["x"], r["y"]) for r in means}
         new = [found.get(i, centres[i]) for i in range(k)]
+        empty = [i for i in range(k) if i not in found]
+        if empty:
+            gap = F.array_min(F.array(*[(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in centres]))
+            far = points.agg(F.max(F.struct(gap.alias("gap"), "x", "y")).alias("p")).collect()[0]["p"]
+            if far is not None and far["gap"] > 0:  # else there are fewer different points than centres
+                new[empty[0]] = (far["x"], far["y"])
         shift = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(new, centres))
         centres = new
         if shift <= tol:
             break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
     return centres, points.withColumn("cluster_id", _nearest(centres))
 
 
@@ -161,10 +171,6 @@ def _fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categ
     return model.transform(score).withColumn(out, vector_to_array("probability")[1])
 
 
-def _category_index(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
-    return df.join(mapping, col, "left").fillna({f"{col}_ix": 0})
-
-
 def feedback_score_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Risk that a ride gets a low review (1 or 2), learned from reviews of orders placed before the cutoff."""
     t = Tables(spark, data_dir)

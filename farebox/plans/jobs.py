@@ -87,18 +87,31 @@ def assign_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- guards
 
 
-def check_tariff_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted and rejected rides with the compared tariffs and the reason."""
+def check_tariff_match(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
+    """Accepted and rejected rides with the compared tariffs and the reason.
+
+    In raise mode a single rejected ride fails the job.
+    """
     t = Tables(spark, data_dir)
     checked = guards.tariff_check(distinct_rides(t.ride), distinct_bookings(t.booking), t.vehicle)
+    if on_error == "raise":
+        guards.raise_if_rejected(checked.where(F.col("status") == "rejected"), "tariff check", "ride_id")
     return checked.select("ride_id", "order_tariff_id", "vehicle_tariff_id", "status", "reason")
 
 
-def validate_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Password length and verdict per client; rejected clients go to a quarantine table."""
+def validate_passwords(
+    spark: SparkSession, data_dir: str, on_error: str = "quarantine", quarantine: str | None = None
+) -> DataFrame:
+    """Password length and verdict per client; rejected clients go to the table at ``quarantine``.
+
+    In raise mode a single rejected password fails the job before anything is written.
+    """
     t = Tables(spark, data_dir)
-    checked = materialize(spark, guards.password_check(t.client), "password_check")
-    quarantine = new_output_dir(spark, "password_quarantine")
+    checked = guards.password_check(t.client)
+    if on_error == "raise":
+        guards.raise_if_rejected(checked.where(F.col("status") == "rejected"), "password check", "client_id")
+    checked = materialize(spark, checked, "password_check")
+    quarantine = quarantine or new_output_dir(spark, "password_quarantine")
     checked.where(F.col("status") == "rejected").write.parquet(quarantine)
     return checked
 
@@ -171,29 +184,36 @@ def rating_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_table(spark, updated.select("driver_id", "n_scores", "score_sum", "rating"), "ratings_inserted")
 
 
-def rating_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings of drivers whose reviews scoring 1 or 2 are deleted, updated by delta."""
+def rating_after_delete(spark: SparkSession, data_dir: str, remaining_path: str | None = None) -> DataFrame:
+    """Ratings of drivers whose reviews scoring 1 or 2 are deleted, updated by delta.
+
+    The remaining reviews are written to ``remaining_path``.
+    """
     t = Tables(spark, data_dir)
     fb = distinct_feedback(t.feedback)
     stored = _stored_ratings(spark, t, fb, "ratings_before_delete")
     deleted = fb.where(F.col("score").isin(1, 2))
     remaining = fb.join(deleted.select("feedback_id"), "feedback_id", "left_anti")
-    _write_table(spark, remaining, "feedback_after_delete")
+    remaining.write.parquet(remaining_path or new_output_dir(spark, "feedback_after_delete"))
     updated = ratings.rating_after_change(stored, deleted, distinct_rides(t.ride), -1, t.driver)
     return updated.select("driver_id", "n_scores", "score_sum", "rating")
 
 
-def delete_drivers(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
-    """Delete inactive drivers unless rated above 4; writes the new driver snapshot.
+def delete_drivers(
+    spark: SparkSession, data_dir: str, on_error: str = "quarantine", snapshot: str | None = None
+) -> DataFrame:
+    """Delete inactive drivers unless rated above 4; writes the remaining drivers to ``snapshot``.
 
     In raise mode a single refused request fails the job before anything is written.
     """
     t = Tables(spark, data_dir)
     rated = ratings.driver_rating(t.driver, distinct_rides(t.ride), distinct_feedback(t.feedback))
     requested = t.driver.where(F.col("status") == "inactive")
-    decisions = materialize(spark, guards.driver_deletion(t.driver, rated, requested), "driver_deletions")
+    decisions = guards.driver_deletion(t.driver, rated, requested)
     if on_error == "raise":
         guards.raise_if_rejected(decisions.where(F.col("decision") == "refused"), "driver deletion", "driver_id")
+    decisions = materialize(spark, decisions, "driver_deletions")
     gone = decisions.where(F.col("decision") == "deleted").select("driver_id")
-    _write_table(spark, t.driver.join(gone, "driver_id", "left_anti"), "driver_snapshot")
+    remaining = t.driver.join(gone, "driver_id", "left_anti")
+    remaining.write.parquet(snapshot or new_output_dir(spark, "driver_snapshot"))
     return decisions

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf
 
 from farebox.functions.geo import geodesic_km_numpy
+from farebox.plans import reports
 from farebox.plans.common import checked_rides
 from farebox.sources.schemas import TABLE_NAMES
 from farebox.sources.tables import Tables
@@ -77,7 +78,31 @@ def register_sql(spark: SparkSession, t: Tables) -> list[str]:
     return [*TABLE_NAMES, "checked_rides", "accepted_rides"]
 
 
+REPORTS = (
+    reports.ride_speed_outliers, reports.tariff_mismatch_by_driver, reports.driver_rating_distribution, reports.low_rated_rides,
+    reports.ride_details, reports.driver_efficiency, reports.driver_top_revenue, reports.client_satisfaction_by_client,
+    reports.client_satisfaction_by_tariff, reports.client_satisfaction_by_service_type, reports.order_trends_daily,
+    reports.order_trends_weekly, reports.order_trends_monthly, reports.management_summary, reports.discount_usage_monthly,
+    reports.service_popularity, reports.model_usage, reports.tariff_revenue_per_km, reports.client_monthly_statement,
+    reports.revenue_reconciliation, reports.client_lifetime_value, reports.vehicle_utilization, reports.client_cohort_retention,
+    reports.inactive_clients, reports.hourly_demand_profile, reports.start_zone_demand, reports.origin_destination_matrix,
+    reports.trips_from_home, reports.driver_shifts, reports.driver_daily_utilization, reports.unfulfilled_bookings,
+    reports.channel_mix_monthly, reports.late_booking_arrivals, reports.driver_rating_monthly,
+)
+
+
+def register_reports(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register every report as a view that has the report's name; returns the names.
+
+    A view is planned anew whenever SQL reads it, so filters and column lists in the query reach the report.
+    """
+    for report in REPORTS:
+        report(spark, data_dir).createOrReplaceTempView(report.__name__)
+    return [report.__name__ for report in REPORTS]
+
+
 def register_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register everything, then compute each distinct booking's distance and base fare in SQL."""
     register_sql(spark, Tables(spark, data_dir))
+    register_reports(spark, data_dir)
     return spark.sql(BOOKING_FARES_SQL)

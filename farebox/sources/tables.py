@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        # Quoted text may hold line breaks and doubled quotes; an unquoted empty value is NULL, a quoted one is empty text.
+        # The two differ only if the mark for NULL is not itself empty.
+        return reader.options(header=True, mode="FAILFAST", multiLine=True, escape='"', nullValue="\0").csv(path)
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported source format: {fmt}")
@@ -55,13 +57,16 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables: the session's checkpoint directory.
 
     A cluster names it in ``spark.checkpoint.dir``; only when the session has
-    none (a local run) is a private folder created and set.
+    none (a local run) is a private folder created and set.  On a cluster such
+    a folder would differ from machine to machine, so the job stops instead.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("name a folder that all machines share in spark.checkpoint.dir")
         configured = tempfile.mkdtemp(prefix="farebox-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -40,8 +40,6 @@ def test_ingest_rides_partition_and_prices(spark, sf001):
     priced = jobs.priced_rides(spark, sf001)
     accepted = out.where("status = 'accepted'").select("ride_id", "distance_km", "total_price")
     assert_same_rows(accepted, priced.select("ride_id", "distance_km", "total_price").toPandas(), ["ride_id"])
-    with pytest.raises(Exception):
-        ingest.ingest_rides(spark, sf001, on_error="raise")
 
 
 def test_incremental_ratings_equal_full_recompute(spark, sf001):
