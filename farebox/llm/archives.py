@@ -98,15 +98,16 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
 
     Of pages with equal payloads of ``min_bytes`` or more the one with the largest ``page_id`` is stored as a response and
     the others as revisits of it; shorter ones are all stored.  Payloads are the html in UTF-8, sent in chunks
-    and cut into continuation records every ``segment_bytes`` bytes.  A NULL html is an empty payload.  Equal rows are one
-    page; rows with a NULL ``page_id`` cannot be referred to and are left out.  Other columns are ignored.
+    and cut into continuation records every ``segment_bytes`` bytes.  A NULL html is an empty payload.  A repeated row
+    is stored again under the same record id; rows with a NULL ``page_id`` cannot be referred to and are left out.  Other
+    columns are ignored.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", html.alias("html"))
-    rows = rows.withColumn("sha", F.sha1("html")).dropDuplicates(["page_id", "sha"])
-    # Only payloads that occur again need a reference; copies combine before the shuffle.
-    again = rows.where(F.octet_length("html") >= min_bytes).groupBy("sha").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n"))
-    linked = rows.join(again.where("n > 1").select("sha", "kept"), "sha", "left")
+    rows = rows.withColumn("sha", F.sha1("html"))
+    # Only payloads of several pages need a reference; where few do, no page has to move for the join.
+    again = rows.where(F.octet_length("html") >= min_bytes).groupBy("sha").agg(F.max("page_id").alias("kept"), F.min("page_id").alias("least"))
+    linked = rows.join(again.where("least < kept").select("sha", "kept"), "sha", "left")
     linked = linked.withColumn("refers_to", F.when(F.col("kept") != F.col("page_id"), F.col("kept")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
