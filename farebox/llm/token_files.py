@@ -66,11 +66,13 @@ def pack(doc_ids: list, tokens: list[np.ndarray], length: int, dtype: str) -> by
     rows = -(-total // length)
     stream = np.zeros(rows * length, dtype)
     stream[:total] = np.concatenate(tokens)
+    mask = np.ones(rows * length, bool)
+    mask[total:] = False
     first = np.searchsorted(starts, np.arange(rows + 1) * length).astype(np.int32)
     table = pa.table(
         {
             "tokens": pa.FixedSizeListArray.from_arrays(pa.array(stream), length),
-            "mask": pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * length) < total), length),
+            "mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
             "doc_ids": pa.ListArray.from_arrays(pa.array(first), pa.array(doc_ids, pa.int64())),
             "doc_starts": pa.ListArray.from_arrays(pa.array(first), pa.array(starts)),
         }
@@ -115,28 +117,29 @@ def write_token_files(
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer.value)
         ids: list = []
         tokens: list[np.ndarray] = []
         held = 0
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
-            names = iter(batch["id"].astype(object).where(batch["id"].notna(), None))
-            for texts in in_pieces(batch["text"]):
+            names = iter(batch.column("id").to_pylist())
+            # Texts become Python strings piece by piece, not a whole batch at once.
+            for texts in in_pieces(text.as_py() for text in batch.column("text")):
                 for found in encoder.encode(texts):
                     ids.append(next(names))
                     tokens.append(np.concatenate([found, end]))
                     held += len(tokens[-1])
                     if held >= file_tokens:
-                        yield pd.DataFrame({"file": [pack(ids, tokens, length, encoder.dtype)]})
+                        yield pa.record_batch({"file": [pack(ids, tokens, length, encoder.dtype)]})
                         ids, tokens, held = [], [], 0
         if ids:
-            yield pd.DataFrame({"file": [pack(ids, tokens, length, encoder.dtype)]})
+            yield pa.record_batch({"file": [pack(ids, tokens, length, encoder.dtype)]})
 
     columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     in_order = columns.repartitionByRange("id").sortWithinPartitions("id")
-    files = in_order.mapInPandas(run, "file binary").select(F.col("file").cast("string").alias("value"))
+    files = in_order.mapInArrow(run, "file binary").select(F.col("file").cast("string").alias("value"))
     files.write.option("lineSep", MAGIC).option("maxRecordsPerFile", 1).text(path)
 
 
