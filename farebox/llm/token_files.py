@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,12 @@ class TextEncoder:
         return stream, np.diff(last, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that words met by one task are known to the next."""
+    return TextEncoder(tokenizer_json)
+
+
 def pack(doc_ids: list, tokens: list[np.ndarray], length: int, dtype: str) -> bytes:
     """An Arrow file with the documents' tokens in sequences of ``length``.
 
@@ -118,7 +125,7 @@ def write_token_files(
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         ids: list = []
         tokens: list[np.ndarray] = []
         held = 0
@@ -134,6 +141,7 @@ def write_token_files(
                     if held >= file_tokens:
                         yield pa.record_batch({"file": [pack(ids, tokens, length, encoder.dtype)]})
                         ids, tokens, held = [], [], 0
+                pa.default_memory_pool().release_unused()
         if ids:
             yield pa.record_batch({"file": [pack(ids, tokens, length, encoder.dtype)]})
 

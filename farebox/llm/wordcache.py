@@ -29,7 +29,7 @@ class WordEncoder:
         space: str,
         cramped: str,
         words: str,
-        limit: int = 1_000_000,
+        limit: int = 600_000,
     ):
         self._encode = encode
         self._dtype = np.dtype(dtype)
@@ -110,7 +110,7 @@ class WordEncoder:
         self._met_again = np.zeros(len(self._counts), bool)
 
 
-def in_pieces(texts: Iterable[str | None], size: int = 1 << 22) -> Iterator[list[str]]:
+def in_pieces(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[str]]:
     """Cut a batch into lists of texts of about ``size`` characters; NULL becomes the empty text."""
     piece: list[str] = []
     length = 0
