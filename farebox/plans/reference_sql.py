@@ -179,6 +179,23 @@ TARIFF_MISMATCH_BY_DRIVER_SQL = _q(
            FROM driver d LEFT JOIN chk c ON c.driver_id = d.driver_id GROUP BY d.driver_id"""
     )
 
+VEHICLE_TARIFF_DRIFT_SQL = """
+WITH r AS (
+  SELECT v.transport_id, CAST(date_trunc('month', r.started_at) AS DATE) AS month, v.tariff_id AS own, b.tariff_id AS ordered
+  FROM (SELECT DISTINCT * FROM ride) r JOIN (SELECT DISTINCT * FROM booking) b USING (order_id) JOIN vehicle v USING (transport_id)
+  WHERE v.tariff_id IS NOT NULL AND b.tariff_id IS NOT NULL),
+m AS (
+  SELECT transport_id, month, own, count(*) AS n_rides, count(*) FILTER (WHERE own <> ordered) AS n_mismatch
+  FROM r GROUP BY ALL HAVING n_mismatch > 0)
+SELECT transport_id, month, own AS vehicle_tariff_id, n_rides, n_mismatch, n_mismatch / n_rides AS mismatch_share,
+  (SELECT ordered FROM r WHERE r.transport_id = m.transport_id AND r.month = m.month AND own <> ordered
+   GROUP BY ordered ORDER BY count(*) DESC, ordered LIMIT 1) AS main_order_tariff_id,
+  (SELECT count(*) FROM m a WHERE a.transport_id = m.transport_id AND a.month <= m.month
+     AND (SELECT count(*) FROM m b WHERE b.transport_id = m.transport_id AND b.month BETWEEN a.month AND m.month)
+         = date_diff('month', a.month, m.month) + 1) AS months_in_row
+FROM m WHERE (SELECT count(*) FROM m a WHERE a.transport_id = m.transport_id) > 1
+"""
+
 DRIVER_RATING_DISTRIBUTION_SQL = _q(
         """SELECT band, count(x.driver_id) AS n_drivers, count(x.driver_id) / (SELECT count(*) FROM driver) AS share
            FROM (VALUES ('unrated'), ('below_3'), ('3_to_4'), ('above_4')) bands(band)
@@ -606,6 +623,7 @@ REFERENCE_SQL = {
     "validate_passwords": VALIDATE_PASSWORDS_SQL,
     "validate_feedback_scores": VALIDATE_FEEDBACK_SCORES_SQL,
     "tariff_mismatch_by_driver": TARIFF_MISMATCH_BY_DRIVER_SQL,
+    "vehicle_tariff_drift": VEHICLE_TARIFF_DRIFT_SQL,
     "driver_rating_distribution": DRIVER_RATING_DISTRIBUTION_SQL,
     "ride_details": RIDE_DETAILS_SQL,
     "driver_top_revenue": DRIVER_TOP_REVENUE_SQL,

@@ -92,6 +92,42 @@ def tariff_mismatch_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("mismatch_share", _safe_div(F.col("n_mismatch"), F.col("n_rides")))
 
 
+def vehicle_tariff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose rides keep landing on orders of another tariff, one row per month with such rides.
+
+    Only vehicles with mismatched rides in at least two months are listed, as candidates for another tariff
+    class.  ``months_in_row`` counts the months without a break up to this one; ``main_order_tariff_id`` is
+    the most frequent tariff of the mismatched orders, the smaller id on ties.
+    """
+    t = Tables(spark, data_dir)
+    checked = tariff_check(distinct_rides(t.ride), distinct_bookings(t.booking), t.vehicle)
+    known = checked.where("order_tariff_id is not null and vehicle_tariff_id is not null")
+    per_tariff = known.groupBy("transport_id", month_start(F.col("started_at")).alias("month"), "vehicle_tariff_id", "order_tariff_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    mismatch = F.col("order_tariff_id") != F.col("vehicle_tariff_id")
+    per_month = per_tariff.groupBy("transport_id", "month", "vehicle_tariff_id").agg(
+        F.sum("n").alias("n_rides"),
+        F.sum(F.when(mismatch, F.col("n"))).alias("n_mismatch"),
+        F.max_by("order_tariff_id", F.when(mismatch, F.struct("n", -F.col("order_tariff_id")))).alias("main_order_tariff_id"),
+    ).where("n_mismatch > 0")
+    # Consecutive months share the difference between their number and their place in the vehicle's list.
+    vehicle = Window.partitionBy("transport_id")
+    place = F.row_number().over(vehicle.orderBy("month"))
+    listed = per_month.withColumn("_run", F.year("month") * 12 + F.month("month") - place).withColumn("_months", F.count(F.lit(1)).over(vehicle))
+    in_row = F.row_number().over(Window.partitionBy("transport_id", "_run").orderBy("month"))
+    return listed.where("_months >= 2").select(
+        "transport_id",
+        "month",
+        "vehicle_tariff_id",
+        "n_rides",
+        "n_mismatch",
+        _safe_div(F.col("n_mismatch"), F.col("n_rides")).alias("mismatch_share"),
+        "main_order_tariff_id",
+        in_row.alias("months_in_row"),
+    )
+
+
 def driver_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers per rating band (unrated, below 3, 3 to 4, above 4), all four bands always present."""
     t = Tables(spark, data_dir)

@@ -79,7 +79,7 @@ def register_sql(spark: SparkSession, t: Tables) -> list[str]:
 
 
 REPORTS = (
-    reports.ride_speed_outliers, reports.tariff_mismatch_by_driver, reports.driver_rating_distribution, reports.low_rated_rides,
+    reports.ride_speed_outliers, reports.tariff_mismatch_by_driver, reports.vehicle_tariff_drift, reports.driver_rating_distribution, reports.low_rated_rides,
     reports.ride_details, reports.driver_efficiency, reports.driver_top_revenue, reports.client_satisfaction_by_client,
     reports.client_satisfaction_by_tariff, reports.client_satisfaction_by_service_type, reports.order_trends_daily,
     reports.order_trends_weekly, reports.order_trends_monthly, reports.management_summary, reports.discount_usage_monthly,
