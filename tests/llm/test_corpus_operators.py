@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from farebox.llm import archives, benchmark_leaks, embedding_groups, language, quality, repeated_text, sentencepieces, simhash, token_files, toxicity
 from farebox.llm.components import connected_components
+from farebox.llm.wordcache import WordEncoder
 from farebox.llm.workspace import Workspace, tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, fp string"  # fp clashes with a name used inside
@@ -109,6 +110,17 @@ def test_sentencepieces_equal_the_library(odd_docs):
     assert [e.tolist() for e in encoder.encode(texts)] == library.encode(texts)
 
 
+def test_word_store_forgets_without_changing_ids():
+    def spell(found):
+        return np.array([ord(c) for w in found for c in w]), np.array([len(w) for w in found])
+
+    encoder = WordEncoder(spell, "uint32", " ", r"\s ", r"\s*\S+|\s+", limit=20)
+    texts = ["", " ", "a", "a  b ", *(words(i % 7, 15) for i in range(60))]
+    for at in range(0, len(texts), 4):
+        assert ["".join(map(chr, ids)) for ids in encoder.encode(texts[at:at + 4])] == texts[at:at + 4]
+        assert len(encoder._known) <= 20 + 2 * 64
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
