@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by sorted projection passes."""
+"""Near-duplicate embeddings by random projection passes."""
 
 from __future__ import annotations
 
@@ -7,24 +7,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
 from farebox.llm.workspace import Workspace, read_corpus_table
 
 BITS = 60  # concatenated hash bits of one pass
+MOST_PASSES = 64  # beyond, crowded vectors are rather compared in larger groups
 
 
-def passes_needed(rows: int, window: int, threshold: float, missed: float) -> int:
-    """Passes after which a pair just above ``threshold`` is missed with probability ``missed`` at most.
+def passes_needed(depth: int, threshold: float, missed: float) -> int:
+    """Passes after which a pair at ``threshold`` is missed with probability ``missed`` at most.
 
-    A random hyperplane parts two vectors at angle ``a`` with probability ``a / pi``.  In sorted order they stand
-    within a window if they agree on the leading bits that tell ``rows / window`` groups apart.
+    A random hyperplane parts two vectors at angle ``a`` with probability ``a / pi``.  A pass meets the two if they
+    agree on its first ``depth`` bits, whatever other vectors there are.
     """
-    agree = 1 - math.acos(threshold) / math.pi
-    met = agree ** max(1.0, math.log2(max(2.0, rows / window)))
-    return max(3, math.ceil(math.log(missed) / math.log(1 - met)))
+    met = (1 - math.acos(threshold) / math.pi) ** depth
+    return 1 if met == 1 else math.ceil(math.log(missed) / math.log(1 - met))
 
 
 def projection_keys(vectors: np.ndarray, passes: int) -> np.ndarray:
@@ -50,18 +50,21 @@ def first_members(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         first = new
 
 
-def window_links(vectors: np.ndarray, labels: np.ndarray, window: int, threshold: float, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs at most ``window`` apart with equal labels and a cosine of ``threshold`` or more."""
-    left, right = [], []
-    for at in range(0, len(vectors), block):
-        near = vectors[at:at + block] @ vectors[at:at + block + window].T
-        i, j = np.nonzero(near >= threshold)
-        keep = (j > i) & (j <= i + window)
-        i, j = i[keep] + at, j[keep] + at
-        same = labels[i] == labels[j]
-        left.append(i[same])
-        right.append(j[same])
-    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
+def key_range(label: str, number: Column, key: Column, depth: Column) -> Column:
+    """Names the vectors of a label that share the first ``depth`` bits of the key of one pass."""
+    return F.xxhash64(label, number, depth, F.call_function("shiftright", key, (F.lit(BITS) - depth).cast("int")))
+
+
+def in_block_pairs(members: DataFrame, group: str, tasks: int) -> DataFrame:
+    """Deal out each group, cut into its number of ``blocks``, so that any two members meet in one pair ``i, j``.
+
+    Small groups share a ``task``; each pair of blocks of a large one has its own.
+    """
+    placed = members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    pairs = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pairs = pairs.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), F.lit(tasks))).otherwise(F.xxhash64(group, "i", "j"))
+    return pairs.withColumn("task", task).drop("blocks", "other")
 
 
 def link_vectors(
@@ -76,11 +79,14 @@ def link_vectors(
 ) -> DataFrame:
     """Group vectors of equal label that are linked by chains of cosines of ``threshold`` or more.
 
-    Each pass sorts the vectors by label and a string of random hash bits and compares every vector with the
-    ``window`` that follow it, in double precision.  Verified pairs of all passes are united into components.
-    The number of passes follows from the number of rows and ``missed``, the probability of
-    missing a pair at the threshold.  A window holds only part of a crowd of similar vectors, so links are then
-    counted over each whole component, in pairs of blocks of about ``block`` vectors.
+    Each pass gives every vector a string of random hash bits and compares all vectors of a label that share the first of
+    them, in double precision.  Verified pairs of all passes are united into components, and links are then counted
+    over each whole component.  More than ``block`` vectors are compared in pairs of blocks.
+
+    ``missed`` is the probability of missing a pair at the threshold, however crowded its surroundings are: the
+    number of passes follows from the number of bits.  That number only decides the cost.  It is chosen by counting how
+    many vectors really share their first bits, and rises until a vector meets a few times ``window`` others in a
+    pass or further passes would cost more than they save.  Equal vectors are searched as one.
 
     Returns one row per input row: ``id_col, n_links, component_id`` (the smallest id of the component).  Vectors that are
     NULL, zero, or have NULL or non-finite components, and rows with a NULL label or id, link with nothing.  Repeated
@@ -88,72 +94,88 @@ def link_vectors(
     """
     work = Workspace(vectors.sparkSession, "embedding-groups")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
-    # A row number tells repeated ids apart.
-    rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    usable = rows.where("id is not null and label is not null and v is not null").where(finite & F.exists("v", lambda x: x != 0))
-    usable = usable.withColumn("label", F.concat_ws(":", F.size("v").cast("string"), F.col("label").cast("string")))
-    n_passes = passes_needed(usable.count(), window, threshold, missed)
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby(batch["v"].map(len)):
-                v = np.stack(part["v"])
-                v = v / np.abs(v).max(axis=1, keepdims=True)  # no overflow in the squares
-                v /= np.linalg.norm(v, axis=1, keepdims=True)
-                yield pd.DataFrame({"row": part["row"], "label": part["label"], "v": list(v), "keys": list(projection_keys(v, n_passes))})
-
-    ready = work.store(usable.select("row", "label", "v").mapInPandas(hashed, "row long, label string, v array<double>, keys array<long>"), "hashed")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: pd.DataFrame | None = None
-        for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            width = batch["v"].map(len).to_numpy()
-            row, label = batch["row"].to_numpy(), pd.factorize(batch["label"])[0]
-            for size in np.unique(width):
-                own = np.flatnonzero(width == size)
-                a, b = window_links(np.stack(batch["v"].iloc[own]), label[own], window, threshold)
-                first = first_members(a, b, len(own))
-                linked = np.flatnonzero(first != np.arange(len(own)))
-                yield pd.DataFrame({"a": row[own[linked]], "b": row[own[first[linked]]]})
-            held = batch.iloc[-window:]
-
-    links = None
-    for p in range(n_passes):
-        keyed = ready.select("row", "label", "v", F.col("keys")[p].alias("key"), F.xxhash64("row", F.lit(p)).alias("tie"))
-        # Equal vectors have equal keys; the tie-break spreads a crowd of them over tasks, anew in each pass.
-        order = keyed.repartitionByRange("label", "key", "tie").sortWithinPartitions("label", "key", "tie")
-        found = order.select("row", "label", "v").mapInPandas(compare, "a long, b long")
-        links = found if links is None else links.unionByName(found)
+    usable = F.expr("id is not null and label is not null and v is not null") & finite & F.exists("v", lambda x: x != 0)
+    rows = rows.withColumn("label", F.when(usable, F.concat_ws(":", F.size("v").cast("string"), F.col("label").cast("string"))))
+    # Two hashes name a vector: 128 bits do not collide.
+    same = F.struct(F.xxhash64("label", "v").alias("h"), F.xxhash64(F.lit(1), "label", "v").alias("g"))
+    rows = rows.withColumn("same", F.when(F.col("label").isNotNull(), same)).withColumn("row", F.monotonically_increasing_id())
+    rows = work.store(rows, "rows")
+    known = rows.where("same is not null")
+    different = known.groupBy("same").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
+    different = work.store(different, "different")
+    n = different.count()
+
+    def with_keys(passes: int) -> DataFrame:
+        def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, part in batch.groupby(batch["v"].map(len)):
+                    v = np.stack(part["v"])
+                    v = v / np.abs(v).max(axis=1, keepdims=True)  # no overflow in the squares
+                    v /= np.linalg.norm(v, axis=1, keepdims=True)
+                    yield part[["row", "label", "copies"]].assign(v=list(v), keys=list(projection_keys(v, passes)))
+
+        single = known.select("row", "label", "v").join(different.select("row", "copies"), "row")
+        return single.mapInPandas(hashed, "row long, label string, copies long, v array<double>, keys array<long>")
+
+    # Pairs that a pass would compare at each number of bits, counted over three passes.
+    trials = 3
+    passes = {d: passes_needed(d, threshold, missed) for d in range(0, BITS + 1, 2)}
+    passes = {d: p for d, p in passes.items() if p <= MOST_PASSES}
+    tried = with_keys(trials).select("label", F.posexplode("keys").alias("pass", "key"))
+    tried = tried.withColumn("depth", F.explode(F.array(*map(F.lit, passes))))
+    shared = tried.groupBy("depth", key_range("label", F.col("pass"), F.col("key"), F.col("depth")).alias("range")).count()
+    met = {r["depth"]: r["pairs"] / trials for r in shared.groupBy("depth").agg(F.sum(F.expr("double(count) * count / 2")).alias("pairs")).collect()}
+    # Bringing a vector to a pass costs about as much as comparing it with eight windows.
+    depth = min(passes, key=lambda d: passes[d] * (8 * window * n + met.get(d, 0)))
+    ready = work.store(with_keys(passes[depth]), "hashed")
+
+    def ranged(*columns: str) -> DataFrame:
+        listed = ready.select(*columns, "label", F.posexplode("keys").alias("pass", "key"))
+        return listed.withColumn("range", key_range("label", F.col("pass"), F.col("key"), F.lit(depth))).drop("pass", "key")
+
+    def find_links(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = [], []
+        for (_, _, i, j), part in group.groupby(["label", "range", "i", "j"]):
+            if len(part) > 1:
+                v, own, row = np.stack(part["v"]), part["block"].to_numpy(), part["row"].to_numpy()
+                left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+                near = np.nonzero(v[left] @ v[right].T >= threshold)
+                first = first_members(left[near[0]], right[near[1]], len(v))
+                linked = np.flatnonzero(first != np.arange(len(v)))
+                a.append(row[linked])
+                b.append(row[first[linked]])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": [], "b": []}, dtype="int64")
+
+    crowded = ranged().groupBy("range").count().where(F.col("count") > block).select("range", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    members = ranged("row", "v").join(F.broadcast(crowded), "range", "left").fillna(1, ["blocks"])
+    dealt = in_block_pairs(members, "range", max(1024, n * passes[depth] // 8192))
+    links = dealt.groupBy("task").applyInPandas(find_links, "a long, b long")
     roots = work.store(connected_components(links, work).withColumnRenamed("node", "row"), "roots")
 
     def count_links(group: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (_, i, j), part in group.groupby(["root", "i", "j"]):
-            v, own = np.stack(part["v"]), part["block"].to_numpy()
+            v, own, copies = np.stack(part["v"]), part["block"].to_numpy(), part["copies"].to_numpy(float)
             if i == j:
-                n = np.concatenate([(v[at:at + 512] @ v.T >= threshold).sum(axis=1) for at in range(0, len(v), 512)]) - 1
+                n = np.concatenate([(v[at:at + 512] @ v.T >= threshold) @ copies for at in range(0, len(v), 512)]) - 1
             else:
-                left, right = v[own == i], v[own == j]
-                near = left @ right.T >= threshold
-                n = np.zeros(len(v), np.int64)
-                n[own == i], n[own == j] = near.sum(axis=1), near.sum(axis=0)
-            found.append(pd.DataFrame({"row": part["row"], "n": n}))
+                near = (v[own == i] @ v[own == j].T >= threshold).astype(float)
+                n = np.zeros(len(v))
+                n[own == i], n[own == j] = near @ copies[own == j], copies[own == i] @ near
+            found.append(pd.DataFrame({"row": part["row"], "n": n.astype(np.int64)}))
         return pd.concat(found)
 
     sizes = roots.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    placed = ready.select("row", "v").join(roots, "row").join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    pairs = pairs.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    # Small components share a task; each pair of blocks of a large one has its own.
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(4096))).otherwise(F.xxhash64("root", "i", "j"))
-    counted = pairs.select("row", "v", "root", "block", "i", "j", task.alias("task")).groupBy("task").applyInPandas(count_links, "row long, n long")
+    placed = ready.select("row", "v", "copies").join(roots, "row").join(sizes, "root")
+    counted = in_block_pairs(placed, "root", 4096).groupBy("task").applyInPandas(count_links, "row long, n long")
     counts = counted.groupBy("row").agg(F.sum("n").alias("n_links"))
-    ids = rows.select("row", "id")
-    names = ids.join(roots, "row").groupBy("root").agg(F.min("id").alias("component_id"))
-    named = roots.join(names, "root").join(counts, "row").select("row", "n_links", "component_id")
-    return ids.join(named, "row", "left").select(
+    # A vector that is near no other one still links with its own copies.
+    rooted = different.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(names, "root").join(counts, "row", "left")
+    named = named.select("same", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), "component_id")
+    return rows.select("id", "same").join(named, "same", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
 

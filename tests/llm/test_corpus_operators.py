@@ -172,6 +172,20 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(1000, 1006))
 
 
+def test_vector_links_are_found_in_a_crowd(spark):
+    random_ = np.random.default_rng(4)
+    # Every vector is at a cosine of about 0.9 to every other one; the last 300 are partners of the first ones.
+    vectors = 3 * np.ones(32) / np.sqrt(32) + random_.standard_normal((3000, 32)) / np.sqrt(32)
+    vectors = np.concatenate([vectors, vectors[:300] + 0.55 * random_.standard_normal((300, 32)) / np.sqrt(32), vectors[:1].repeat(40, axis=0)])
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(len(unit), dtype=bool)
+    first = embedding_groups.first_members(*np.nonzero(near), len(unit))
+    for window, block in ((1, 500), (64, 2048)):
+        got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_groups.link_vectors(frame, window=window, block=block).collect()}
+        assert np.mean([got[i] == (near[i].sum(), first[i]) for i in range(len(unit))]) >= 0.999
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = [words(100 + i, 20 + i) for i in range(20)]
     changed = items[3].split()
