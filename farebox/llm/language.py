@@ -143,8 +143,8 @@ def fit_language_model(
     # The language is part of the key, so that rows sharing an id are not mixed up.
     rows = docs.select(F.xxhash64(id_col, lang_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
     spoken = rows.where(F.col("text").rlike(r"\p{L}"))
-    found = sample_documents(spoken.select("id", "label"), spoken.select("id", "text"), sample_docs, sample_chars, per_label=True)
-    return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["text"]}, sample_chars)
+    found = sample_documents(spoken.select("id", "label"), spoken.select("id", "text"), sample_docs, F.substring("text", 1, sample_chars), per_label=True)
+    return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["features"]}, sample_chars)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -55,15 +55,15 @@ def term_counts(text: str | None) -> np.ndarray:
 
 
 class QualityModel:
-    """Labelled documents as latent-semantic vectors; similar ones vote on a new document."""
+    """Labelled documents, given as texts or their term counts, as latent-semantic vectors; similar ones vote on a new document."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray, dimensions: int = 48, neighbours: int = 25, style_weight: float = 0.5):
+    def __init__(self, texts: list[str | np.ndarray], labels: np.ndarray, dimensions: int = 48, neighbours: int = 25, style_weight: float = 0.5):
         self.neighbours = neighbours
         self.labels = np.asarray(labels, np.float32)
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
         if not len(labels):
             return
-        terms = np.stack([term_counts(t) for t in texts])
+        terms = np.stack([t if isinstance(t, np.ndarray) else term_counts(t) for t in texts])
         seen = (terms[:, :TERMS] > 0).mean(axis=0)
         self.centre = terms.mean(axis=0)
         # Rare strings tell more; style measures are brought to a common spread.
@@ -103,14 +103,20 @@ class QualityModel:
         return np.concatenate(scores).astype(float) if scores else np.zeros(0)
 
 
-def fit_quality_model(labelled: DataFrame, docs: DataFrame, sample: int = 4000, max_chars: int = 20_000) -> QualityModel:
+def fit_quality_model(labelled: DataFrame, docs: DataFrame, sample: int = 4000) -> QualityModel:
     """Fit on at most ``sample`` labelled documents, which keep the labels' true shares.
 
-    ``labelled`` has ``id, label`` (0 or 1), ``docs`` has ``id, text``.  The sample's vectors are all that is
+    ``labelled`` has ``id, label`` (0 or 1), ``docs`` has ``id, text``.  Whole texts are counted.  The sample's vectors are all that is
     broadcast later: ``sample`` times the number of dimensions.
     """
-    rows = sample_documents(labelled.where("label in (0, 1)"), docs, sample, max_chars)
-    return QualityModel(rows["text"].tolist(), rows["label"].to_numpy())
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("binary")
+    def counted(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: term_counts(t).tobytes())
+
+    rows = sample_documents(labelled.where("label in (0, 1)"), docs, sample, counted("text"))
+    return QualityModel([np.frombuffer(x, np.float32) for x in rows["features"]], rows["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:

@@ -12,13 +12,13 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample_documents(labelled: DataFrame, docs: DataFrame, size: int, max_chars: int, per_label: bool = False) -> pd.DataFrame:
-    """At most ``size`` labelled documents, of all or of every label, with their texts, on the driver.
+def sample_documents(labelled: DataFrame, docs: DataFrame, size: int, features: Column, per_label: bool = False) -> pd.DataFrame:
+    """At most ``size`` labelled documents, of all or of every label, with what a model learns from them, on the driver.
 
     ``labelled`` has ``id, label``, ``docs`` has ``id, text``.  Rows are taken in order of a hash of the
     id, so the sample does not change between runs.  Only ids travel until the sample is fixed; then
-    its few rows are sent to the scan of the texts.  A text counts with at most ``max_chars``
-    characters here.  Returns ``label, text``.
+    its few rows are sent to the scan of the texts.  ``features`` is computed there from the whole column ``text``, so
+    that long texts stay where they are.  Returns ``label, features``.
     """
     known = labelled.where("id is not null and label is not null").select("id", "label", F.xxhash64("id").alias("h"))
     known = known.withColumn("part", F.col("label") if per_label else F.lit(0))
@@ -30,5 +30,5 @@ def sample_documents(labelled: DataFrame, docs: DataFrame, size: int, max_chars:
         thin = thin | ((F.col("part") == F.lit(part)) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)) + 1))
     rank = F.row_number().over(Window.partitionBy("part").orderBy("h", "id"))
     chosen = known.where(thin).withColumn("r", rank).where(F.col("r") <= size).select("id", "label", "h")
-    found = docs.select("id", F.substring("text", 1, max_chars).alias("text")).join(F.broadcast(chosen), "id")
-    return found.toPandas().sort_values(["h", "id", "text"])[["label", "text"]]
+    found = docs.select("id", "text").join(F.broadcast(chosen), "id").select("h", "id", "label", features.alias("features"))
+    return found.toPandas().sort_values(["h", "id", "features"])[["label", "features"]]

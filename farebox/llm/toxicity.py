@@ -41,16 +41,20 @@ class ToxicityModel:
     thus the risk of calling unlabelled text toxic minus ``prior`` times that of calling toxic text
     toxic.  It cannot be negative; when a fit drives it below zero it is overfitting, and that part of the
     gradient is turned round.  The scores of classifiers fitted on different halves are averaged.
+
+    Texts can be given as their ``different_words``.
     """
 
-    def __init__(self, toxic: list[str], unlabelled: list[str], prior: float, words: int = 2000, members: int = 4, steps: int = 400):
+    def __init__(
+        self, toxic: list[str | np.ndarray], unlabelled: list[str | np.ndarray], prior: float, words: int = 2000, members: int = 4, steps: int = 400
+    ):
         self.prior = min(max(prior, 1e-3), 0.999)
         self.words = np.zeros(0, np.uint64)
         self.weights = np.zeros((members, 1), np.float32)
         self.weights[:, -1] = np.log(self.prior / (1 - self.prior))
         if not toxic or not unlabelled:
             return
-        sets = [different_words(t) for t in toxic + unlabelled]
+        sets = [t if isinstance(t, np.ndarray) else different_words(t) for t in toxic + unlabelled]
         positive = np.arange(len(sets)) < len(toxic)
         self.words = self._telling_words(sets, positive, words)
         rows = [self._columns(s) for s in sets]
@@ -109,17 +113,23 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(z, -30, 30)))).mean(axis=1)
 
 
-def fit_toxicity_model(labelled: DataFrame, docs: DataFrame, toxic: int = 3000, unlabelled: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, docs: DataFrame, toxic: int = 3000, unlabelled: int = 6000) -> ToxicityModel:
     """Fit on at most ``toxic`` confirmed toxic documents and ``unlabelled`` documents of any kind.
 
     ``labelled`` has ``id, label`` (0 or 1), ``docs`` has ``id, text``.  Labels other than 1 only serve to estimate
-    the share of toxic documents.
+    the share of toxic documents.  Whole texts are learned from; of each the driver gets its different words, as numbers.
     """
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("binary")
+    def listed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: different_words(t).tobytes())
+
     known = labelled.where("label in (0, 1)")
     prior = known.agg(F.avg("label")).collect()[0][0] or 0.0
-    confirmed = sample_documents(known.where("label = 1"), docs, toxic, max_chars)
-    others = sample_documents(docs.select("id", F.lit(0).alias("label")), docs, unlabelled, max_chars)
-    return ToxicityModel(confirmed["text"].tolist(), others["text"].tolist(), prior)
+    confirmed = sample_documents(known.where("label = 1"), docs, toxic, listed("text"))
+    others = sample_documents(docs.select("id", F.lit(0).alias("label")), docs, unlabelled, listed("text"))
+    return ToxicityModel(*([np.frombuffer(x, np.uint64) for x in rows["features"]] for rows in (confirmed, others)), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity_score") -> DataFrame:

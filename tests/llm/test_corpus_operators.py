@@ -223,3 +223,15 @@ def test_quality_and_toxicity_on_unseen_text():
     for scorer in (model, votes, toxicity.ToxicityModel([], [], 0.0), quality.QualityModel([], np.zeros(0))):
         odd = scorer.score([None, "", "x", "日本 " * 10])
         assert len(odd) == 4 and np.isfinite(odd).all() and (odd >= 0).all() and (odd <= 1).all()
+
+
+def test_quality_and_toxicity_learn_from_whole_texts(spark):
+    # Made-up insults, each after more than 20,000 characters.
+    texts = [(words(i, 60) + " ") * 80 + ("nitwit" if i % 4 == 0 else "") for i in range(200)]
+    assert min(map(len, texts)) > 20_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    labels = docs.selectExpr("id", "int(id % 4 = 0) label")
+    model = toxicity.fit_toxicity_model(labels, docs)
+    scores = model.score([words(900, 50) + " nitwit", words(900, 50)])
+    assert scores[0] > 0.3 > scores[1]
+    assert np.allclose(quality.fit_quality_model(labels, docs).centre, np.mean([quality.term_counts(t) for t in texts], axis=0), atol=1e-3)
