@@ -20,9 +20,12 @@ from farebox.llm.workspace import Workspace, read_corpus_table, tokenizer_file
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, whose language cannot be told, and fill in missing ``lang`` values.
 
-    The languages are learned from the documents' own ``lang`` values.
+    The languages are learned from the documents' own ``lang`` values.  If there are none, ``lang`` stays NULL.
     """
-    found = identify_language(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

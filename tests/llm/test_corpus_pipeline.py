@@ -35,3 +35,10 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, words(1, 20), None, "s", 0), (2, "日本", None, "s", 0), (3, "12 !?", None, "s", 0), (4, None, None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (2, None)]
