@@ -32,12 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group; of repeated rows one stays.
 
-    Documents with a NULL id are kept, as no group can be named by them.
+    Different texts that share an id are judged apart.  Documents with a NULL id come last in their group.
     """
-    groups = simhash_groups(docs.where("doc_id is not null"), shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    # A hash of id and text names a row, the same in every reading of the table.
+    keyed = docs.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = simhash_groups(keyed, id_col="row", shingle_words=4, max_bits=4).select("row", F.col("component_id").alias("group")).distinct()
+    ids = keyed.select("row", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(ids, "row").groupBy("group").agg(F.min(order)["row"].alias("row"))
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row", "doc_id"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -42,3 +42,11 @@ def test_documents_stay_where_no_language_is_known(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (2, None)]
+
+
+def test_near_duplicates_are_judged_by_row(spark):
+    a, b, c, d = (words(i, 100) for i in range(60, 64))
+    rows = [(1, a), (1, b), (2, b), (3, a), (3, a), (None, a), (None, c), (None, c), (None, d), (5, d)]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(1, a), (1, b), (None, c), (5, d)} and len(kept) == 4
