@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.memory import portions, releasing
 from farebox.llm.samples import held_out, sample_documents
-from farebox.llm.wordcache import in_pieces
 from farebox.llm.workspace import read_corpus_table
 from farebox.workers import ship_package
 
 UNKNOWN = "und"  # the code for an undetermined language
 _LETTER = regex.compile(r"\p{L}")
-_GAP, _UNSEEN, _PAD = 0, 1, 2  # symbols beside the letters
+_PAD, _UNSEEN = 0, 1  # symbols beside the bytes of letters and gaps
+_NONE = 255  # no symbol: letters and gaps take fewer than 200 different bytes
 _ENDS = 1 << 30  # marks a step that ends a phrase
 
 
@@ -52,77 +53,91 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class LanguageModel:
-    """One suffix automaton per language, laid out as a table for parsing many texts at once.
+    """One suffix automaton per language, laid out in arrays for parsing many texts at once.
 
     A text is parsed into the longest phrases that occur in a language's sample; the fewer phrases,
-    the closer the language.  The number of phrases times the sample's log-length, per character, estimates
-    the cross entropy.  Texts are lower-cased, runs of other characters than letters become one gap,
-    and parsing starts afresh every ``window`` characters, so that all windows of all texts advance together.
+    the closer the language.  The number of phrases times the sample's log-length, per byte, estimates
+    the cross entropy.  Texts are lower-cased, runs of other characters than letters become one gap, and
+    the UTF-8 bytes are parsed, so that large scripts need no more symbols than small ones.  Parsing starts afresh every
+    ``window`` bytes, so that all windows of all texts advance together.
+
+    Four of five states have one way on, which takes three numbers; the others have a row with all symbols.
     """
 
-    def __init__(self, samples: dict[str, list[str]], sample_chars: int, window: int = 512):
+    def __init__(self, samples: dict[str, list[str]], window: int = 512):
         self.window = window
         self.languages = sorted(samples)
-        joined = {k: "\n".join(samples[k])[:sample_chars].lower() for k in self.languages}
-        letters, counts = np.unique([c for t in joined.values() for c in t if _LETTER.match(c)] or ["a"], return_counts=True)
-        letters = letters[np.argsort(-counts, kind="stable")][:250]
-        self.width = len(letters) + 3
-        self.letters = {c: i + 3 for i, c in enumerate(letters.tolist())}
-        self._codes: np.ndarray | None = None
-        tables, self.starts, self.bits, offset = [], [], [], 0
+        self._gaps: np.ndarray | None = None
+        joined = {k: self.letters("\n".join(samples[k])) for k in self.languages}
+        seen = sorted(set().union(*map(set, joined.values())))
+        self.symbols = np.full(256, _UNSEEN, np.uint8)
+        self.symbols[seen] = np.arange(len(seen)) + 2
+        width = len(seen) + 2
+        self.starts: list[int] = []
+        self.bits: list[float] = []
+        parts: list[tuple[np.ndarray, ...]] = []
+        states = cells = 0
         for name in self.languages:
-            symbols = self.symbols(joined[name])
-            moves = suffix_automaton(symbols.tolist())
-            first = np.zeros(self.width, np.int32)
-            first[list(moves[0])] = list(moves[0].values())
-            table = np.repeat((first | _ENDS)[None], len(moves), axis=0)
-            table[:, _PAD] = np.arange(len(moves))
-            state = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-            table[state, [s for m in moves for s in m]] = [t for m in moves for t in m.values()]
-            # Targets are kept as positions of their table rows.
-            tables.append(((table & (_ENDS - 1)) + offset) * self.width + (table & _ENDS))
-            self.starts.append(offset * self.width)
-            self.bits.append(np.log2(len(symbols) + 2))
-            offset += len(moves)
-        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
-        if len(self.table) >= _ENDS:
+            moves = suffix_automaton(self.symbols[np.frombuffer(joined[name], np.uint8)].tolist())
+            sizes = np.fromiter(map(len, moves), np.int64, len(moves))
+            symbol = np.fromiter((s for m in moves for s in m), np.uint8, sizes.sum())
+            target = np.fromiter((t for m in moves for t in m.values()), np.int32, sizes.sum()) + states
+            state = np.repeat(np.arange(len(moves)), sizes)
+            alone = sizes[state] == 1
+            only, only_next = np.full(len(moves), _NONE, np.uint8), np.zeros(len(moves), np.int32)
+            only[state[alone]], only_next[state[alone]] = symbol[alone], target[alone]
+            # The first row begins a new phrase; it is what other rows hold where there is no way on.
+            row = np.zeros(len(moves), np.int32)
+            row[sizes > 1] = np.arange((sizes > 1).sum()) + 1
+            begin = np.full(width, states | _ENDS, np.int32)
+            begin[symbol[state == 0]] = target[state == 0] | _ENDS
+            begin[_PAD] = states
+            table = np.repeat(begin[None], row.max(initial=0) + 1, axis=0)
+            table[row[state[~alone]], symbol[~alone]] = target[~alone]
+            parts.append((only, only_next, row * width + cells, table.ravel()))
+            self.starts.append(states)
+            self.bits.append(float(np.log2(len(joined[name]) + 2)))
+            states, cells = states + len(moves), cells + table.size
+        if states >= _ENDS:
             raise ValueError("too many languages for samples of this length")
+        self.only, self.only_next, self.row, self.table = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0)] * 4
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_codes": None}
+        return {**self.__dict__, "_gaps": None}
 
-    def symbols(self, text: str) -> np.ndarray:
-        """The text as symbols: known letters, unseen letters and single gaps."""
-        if self._codes is None:
-            codes = np.full(0x110000, _UNSEEN, np.uint8)
+    def letters(self, text: str) -> bytes:
+        """The text's letters in lower case as UTF-8, with a space for every run of other characters."""
+        if self._gaps is None:
+            self._gaps = np.zeros(0x110000, bool)
             for first in range(0, 0x110000, 4096):
                 block = "".join(map(chr, range(first, first + 4096)))
-                codes[[first + m.start() for m in regex.finditer(r"\P{L}", block)]] = _GAP
-            codes[[ord(c) for c in self.letters]] = list(self.letters.values())
-            self._codes = codes
-        found = self._codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-        gap = found == _GAP
-        return found[~(gap & np.concatenate([[False], gap[:-1]]))]
-
-    def entropies(self, texts: list[str]) -> np.ndarray:
-        """Estimated bits per character of each text (row) under each language (column)."""
-        coded = [self.symbols(t.lower()) for t in texts]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+                self._gaps[[first + m.start() for m in regex.finditer(r"\P{L}", block)]] = True
+        chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
+        gap = self._gaps[chars]
+        chars = np.where(gap, np.uint32(32), chars)[~(gap & np.concatenate([[False], gap[:-1]]))]
+        return chars.astype("<u4").tobytes().decode("utf-32-le").encode()
+
+    def phrases(self, texts: list[bytes]) -> np.ndarray:
+        """Number of phrases that each text (row) is parsed into under each language (column)."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         rows = -(-np.maximum(sizes, 1) // self.window)
         ends = np.cumsum(rows)
         grid = np.full(ends[-1] * self.window, _PAD, np.uint8)
-        for at, symbols in zip(((ends - rows) * self.window).tolist(), coded):
-            grid[at:at + len(symbols)] = symbols
+        for at, text in zip(((ends - rows) * self.window).tolist(), texts):
+            grid[at:at + len(text)] = self.symbols[np.frombuffer(text, np.uint8)]
         steps = np.ascontiguousarray(grid.reshape(-1, self.window).T)
         state = np.repeat(np.array(self.starts, np.int32)[:, None], ends[-1], axis=1)
-        phrases = np.ones(state.shape, np.int32)  # the phrase that the window ends in
+        found = np.ones(state.shape, np.int32)  # the phrase that the window ends in
         for symbols in steps:
-            state += symbols
-            state = self.table[state]
-            phrases += state >> 30
+            state = np.where(self.only[state] == symbols, self.only_next[state], self.table[self.row[state] + symbols])
+            found += state >> 30
             state &= _ENDS - 1
-        per_text = np.add.reduceat(phrases, ends - rows, axis=1).T
-        return per_text * np.array(self.bits) / np.maximum(sizes, 1)[:, None]
+        return np.add.reduceat(found, ends - rows, axis=1).T
+
+    def entropies(self, texts: list[str]) -> np.ndarray:
+        """Estimated bits per byte of each text (row) under each language (column)."""
+        coded = [self.letters(t) for t in texts]
+        return self.phrases(coded) * np.array(self.bits) / np.maximum(np.fromiter(map(len, coded), np.int64, len(coded)), 1)[:, None]
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language of each text and how clearly it wins, from 0 to 1; ``und`` and 0 without letters."""
@@ -130,21 +145,28 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         bits = self.entropies(texts)
         best = bits.argmin(axis=1)
-        # The winner's share if every further bit per character makes a language 2**8 times less likely.
+        # The winner's share if every further bit per byte makes a language 2**8 times less likely.
         score = 1 / np.exp2(8 * (bits.min(axis=1)[:, None] - bits)).sum(axis=1)
         spoken = np.array([_LETTER.search(t) is not None for t in texts])
         return [self.languages[b] if s else UNKNOWN for b, s in zip(best.tolist(), spoken)], np.where(spoken, score, 0.0)
 
 
 def fit_language_model(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = 50, sample_chars: int = 20_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = 20, long_text: int = 30_000
 ) -> LanguageModel:
-    """Fit on at most ``sample_docs`` documents and ``sample_chars`` characters of every language named in ``docs``."""
+    """Fit on at most ``sample_docs`` whole documents with letters of every language named in ``docs``.
+
+    Of a text of more than ``long_text`` characters that many are taken, in thirty passages spread evenly over the whole of it, so that
+    the driver's memory is bounded.
+    """
     # The language is part of the key, so that rows sharing an id are not mixed up.
     rows = docs.select(F.xxhash64(id_col, lang_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
     spoken = rows.where(F.col("text").rlike(r"\p{L}"))
-    found = sample_documents(spoken.select("id", "label"), spoken.select("id", "text"), sample_docs, F.substring("text", 1, sample_chars), per_label=True)
-    return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["features"]}, sample_chars)
+    step, size = F.length("text") / 30, long_text // 30
+    passages = F.transform(F.sequence(F.lit(0), F.lit(29)), lambda i: F.substring("text", F.floor(i * step).cast("int") + 1, F.lit(size)))
+    taken = F.when(F.length("text") > long_text, F.array_join(passages, "\n")).otherwise(F.col("text"))
+    found = sample_documents(spoken.select("id", "label"), spoken.select("id", "text"), sample_docs, taken, per_label=True)
+    return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["features"]})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,13 +179,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<lang string, score double>")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    @releasing
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [shared.value.predict(texts) for texts in in_pieces(batch)]
-            yield pd.DataFrame(
-                {"lang": [x for langs, _ in found for x in langs], "score": np.concatenate([s for _, s in found] or [np.zeros(0)])}
-            )
+            found = [shared.value.predict(texts.to_pylist()) for texts in portions(batch)]
+            languages = pa.array([x for names, _ in found for x in names], pa.string())
+            yield pa.StructArray.from_arrays([languages, pa.array(np.concatenate([s for _, s in found] or [np.zeros(0)]))], ["lang", "score"])
 
     kept = docs.drop("lang_pred", "lang_score")
     marked = kept.withColumn("lang_pred", predict(F.col(text_col)))

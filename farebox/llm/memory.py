@@ -6,7 +6,9 @@ Spark reuses Python workers for all later tasks, so whatever one task keeps coun
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,3 +35,17 @@ def portions(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
         yield texts[first:last]
         first, before = last, int(ends[last - 1])
         release_memory()
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task's function over batches leave nothing behind in its worker, not even objects that refer to each other."""
+
+    @wraps(run)
+    def task(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            gc.collect()
+            release_memory()
+
+    return task

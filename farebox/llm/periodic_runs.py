@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.memory import portions
+from farebox.llm.memory import portions, releasing
 from farebox.workers import ship_package
 
 
@@ -141,6 +141,7 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ship_package(docs.sparkSession)
     fields = ["start", "length", "period"]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0

@@ -10,7 +10,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.wordcache import WordEncoder, in_pieces
+from farebox.llm.memory import portions, releasing
+from farebox.llm.wordcache import WordEncoder
 from farebox.llm.workspace import read_corpus_table, tokenizer_file
 from farebox.workers import ship_package
 
@@ -162,12 +163,13 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model.value)
         for batch in batches:
             at = 0
-            for texts in in_pieces(batch.column("text").to_pylist()):
-                ids = encoder.encode(texts)
+            for texts in portions(batch.column("text")):
+                ids = encoder.encode(texts.to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -206,7 +206,36 @@ def test_language_is_told_on_unseen_text(spark):
     rows = [(words(900 + i, 8, s).upper(), k) for k, s in sounds.items() for i in range(20)] + [(None, "und"), ("", "und"), ("12 !?", "und")]
     found = language.identify_language(spark.createDataFrame(rows, "text string, lang string"), model).collect()
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["lang_score"] <= 1 for r in found)
-    assert language.LanguageModel({}, 10).predict(["abc"])[0] == ["und"]
+    assert language.LanguageModel({}).predict(["abc"])[0] == ["und"]
+    assert language.identify_language(spark.createDataFrame([], "text string, lang string"), model).count() == 0
+
+
+def test_phrases_match_brute_force():
+    samples = {"aa": words(1, 60), "bb": words(2, 80, "tsch ung ein ver é"), "cc": "日本語の文章 漢字かな"}
+    model = language.LanguageModel({k: [v] for k, v in samples.items()}, window=10_000)
+    texts = [words(3, 40), words(4, 30, "ung ka é ö"), "漢字 日本 ka", "z", "", "Σς 12 ka"]
+    for text, found in zip(texts, model.phrases([model.letters(t) for t in texts])):
+        for sample, phrases in zip(samples.values(), found):
+            known, wanted, phrase = model.letters(sample), 1, b""
+            for byte in model.letters(text):
+                phrase += bytes([byte])
+                if phrase not in known:
+                    wanted += 1
+                    phrase = phrase[-1:] if phrase[-1:] in known else b""
+            assert phrases == wanted
+
+
+def test_language_is_learned_from_whole_texts_and_large_scripts(spark):
+    # Both made-up languages begin alike and differ after 20,000 characters; the last two are written in 4,000 signs.
+    same = words(1, 6000)
+    assert len(same) > 20_000
+    rnd = random.Random(6)
+    signs = {k: [chr(0x4E00 + 2 * rnd.randrange(2000) + k) for _ in range(3000)] for k in (0, 1)}
+    learn = [(1, same + " " + words(2, 300, "tsch ung ver"), "aa"), (2, same + " " + words(3, 300, "eau oux elle"), "bb")]
+    learn += [(3 + k, "".join(signs[k]), f"c{k}") for k in signs]
+    model = language.fit_language_model(spark.createDataFrame(learn, "doc_id long, text string, lang string"))
+    texts = [words(4, 20, "tsch ung ver"), words(5, 20, "eau oux elle"), *("".join(rnd.sample(signs[k], 40)) for k in signs)]
+    assert model.predict(texts)[0] == ["aa", "bb", "c0", "c1"]
 
 
 def test_quality_and_toxicity_on_unseen_text():
