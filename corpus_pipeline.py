@@ -14,7 +14,7 @@ from farebox.llm.language import UNKNOWN, fit_language_model, identify_language
 from farebox.llm.repeated_text import find_repeated_spans, without_spans
 from farebox.llm.sentencepieces import encode_and_decode
 from farebox.llm.simhash import simhash_groups
-from farebox.llm.workspace import Workspace, read_corpus_table, tokenizer_file
+from farebox.llm.workspace import Workspace, read_corpus_table, tokenizer_file, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,8 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    told = unused_name(docs, "told")
+    found = identify_language(docs, model, into=(told, unused_name(docs, "score")))
+    return found.where(F.col(told) != UNKNOWN).withColumn("lang", F.coalesce("lang", told)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,12 +36,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Different texts that share an id are judged apart.  Documents with a NULL id come last in their group.
     """
     # A hash of id and text names a row, the same in every reading of the table.
-    keyed = docs.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
-    groups = simhash_groups(keyed, id_col="row", shingle_words=4, max_bits=4).select("row", F.col("component_id").alias("group")).distinct()
-    ids = keyed.select("row", "doc_id").distinct()
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = groups.join(ids, "row").groupBy("group").agg(F.min(order)["row"].alias("row"))
-    return keyed.join(first, "row", "left_semi").dropDuplicates(["row", "doc_id"]).select(docs.columns)
+    row = unused_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = simhash_groups(keyed, id_col=row, shingle_words=4, max_bits=4).select(row, F.col("component_id").alias("group")).distinct()
+    ids = keyed.select(row, "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    first = groups.join(ids, row).groupBy("group").agg(F.min(order)["row"].alias(row))
+    return keyed.join(first, row, "left_semi").dropDuplicates([row, "doc_id"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +50,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
     A character of which only some bytes are cut goes as a whole.  ``n_chars`` is counted anew.
     """
-    found = find_repeated_spans(docs, length=200)
-    rest = F.make_valid_utf8(without_spans("text", "repeated").cast("string"))
-    cut = F.size("repeated") > 0
+    spans = unused_name(docs, "repeated")
+    found = find_repeated_spans(docs, length=200, into=spans)
+    rest = F.make_valid_utf8(without_spans("text", spans).cast("string"))
+    cut = F.size(spans) > 0
     found = found.withColumn("text", F.when(cut, F.replace(rest, F.lit("�"), F.lit(""))).otherwise(F.col("text")))
     found = found.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return found.where(~cut | (F.trim("text") != "")).select(docs.columns)
@@ -58,8 +61,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the table ``benchmark``."""
-    marked = mark_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return marked.where(F.size("leaks") == 0).select(docs.columns)
+    leaks = unused_name(docs, "leaks")
+    marked = mark_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"), into=leaks)
+    return marked.where(F.size(leaks) == 0).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

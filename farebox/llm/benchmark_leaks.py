@@ -11,9 +11,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.memory import releasing
 from farebox.llm.rolling import Fingerprints, mix
-from farebox.llm.workspace import read_corpus_table
-from farebox.workers import ship_package
+from farebox.llm.workspace import Workspace, read_corpus_table, unused_name
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[97:123] = _IN_WORD[48:58] = _IN_WORD[128:] = True
@@ -102,6 +102,7 @@ class ItemIndex:
 
 def _finder(shared: Broadcast):
     @F.pandas_udf("struct<items array<bigint>, shares array<double>>")
+    @releasing
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([shared.value.find(t) for t in batch], columns=["items", "shares"])
@@ -124,23 +125,28 @@ def mark_benchmark_items(
     clean documents; a column of that name is replaced and all others are kept.  An item is found if at
     least ``threshold`` of its different ``words``-word shingles occur in the document, compared word for word.
 
-    Items are held against all documents in blocks of about ``block_chars`` characters, so what is broadcast
-    stays bounded however many benchmarks there are.  NULL texts contain nothing; items with a NULL id
+    Items are held against all documents in blocks of about ``block_chars`` characters.  If there are several, each
+    block's result is written before the next is sent out, so no more than one is in memory however many
+    benchmarks there are.  NULL texts contain nothing; items with a NULL id
     or with fewer than ``words`` words are never found, as ordinary text contains such phrases.
     """
-    ship_package(docs.sparkSession)
+    work = Workspace(docs.sparkSession, "benchmark-leaks")
     wanted = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = math.ceil((wanted.agg(F.sum(F.length("text"))).collect()[0][0] or 0) / block_chars)
     kind = "array<struct<item_id: bigint, containment: double>>"
-    result = docs.drop(into)
-    found = [F.array().cast(kind)]
+    result = docs.withColumn(into, F.array().cast(kind))
+    found = unused_name(result, "found")
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
         shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), words, threshold))
-        column = f"_{into}_{block}"
-        result = result.withColumn(column, _finder(shared)(F.col(text_col)))
-        found.append(F.arrays_zip(F.col(column)["items"].alias("item_id"), F.col(column)["shares"].alias("containment")).cast(kind))
-    return result.withColumn(into, F.concat(*found)).drop(*[f"_{into}_{b}" for b in range(blocks)])
+        result = result.withColumn(found, _finder(shared)(F.col(text_col)))
+        leaks = F.arrays_zip(F.col(found)["items"].alias("item_id"), F.col(found)["shares"].alias("containment")).cast(kind)
+        result = result.withColumn(into, F.concat(into, leaks)).drop(found)
+        if blocks > 1:
+            result = work.store(result, f"block-{block}")
+            shared.destroy()
+            work.drop_all_but(f"block-{block}")
+    return result
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

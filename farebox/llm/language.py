@@ -169,11 +169,13 @@ def fit_language_model(
     return LanguageModel({str(k): v.tolist() for k, v in found.groupby("label")["features"]})
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` to every row of ``docs``.
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", into: tuple[str, str] = ("lang_pred", "lang_score")
+) -> DataFrame:
+    """Add the predicted language and its score to every row of ``docs``, in the columns ``into``.
 
     Whole texts are parsed.  A NULL text, one without letters, and any text if the model knows no
-    language get ``und`` with score 0.  Columns of these two names are replaced, all others are kept as they are.
+    language get ``und`` with score 0.  Columns of those two names are replaced, all others are kept as they are.
     Of equally close languages the first in alphabetical order wins.
     """
     ship_package(docs.sparkSession)
@@ -187,9 +189,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             languages = pa.array([x for names, _ in found for x in names], pa.string())
             yield pa.StructArray.from_arrays([languages, pa.array(np.concatenate([s for _, s in found] or [np.zeros(0)]))], ["lang", "score"])
 
-    kept = docs.drop("lang_pred", "lang_score")
-    marked = kept.withColumn("lang_pred", predict(F.col(text_col)))
-    return marked.withColumn("lang_score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))
+    name, score = into
+    marked = docs.drop(*into).withColumn(name, predict(F.col(text_col)))
+    return marked.withColumn(score, F.col(name)["score"]).withColumn(name, F.col(name)["lang"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.keyfilter import KeyFilter, key_filter
+from farebox.llm.memory import releasing
 from farebox.llm.rolling import Fingerprints, mix, sliding_argmin
-from farebox.llm.workspace import Workspace, read_corpus_table
+from farebox.llm.workspace import Workspace, read_corpus_table, unused_name
 
 _BLOCK = 1 << 18  # window starts handled at once
 PIECE = 10
@@ -84,6 +85,7 @@ def _long(values: np.ndarray) -> pa.Array:
 def _scan(texts: DataFrame, length: int, schema: str, make) -> DataFrame:
     """Apply ``make(run arrays, text hashes, data)`` to all runs of ``texts`` (``h, data``)."""
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("data").cast(pa.large_binary())
@@ -138,6 +140,7 @@ def _pieces(runs: DataFrame, length: int, size: int) -> DataFrame:
     piece share, ``whole`` that of the text covered by those that are in the run.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pydict()
@@ -237,7 +240,8 @@ def find_repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "tex
     hits = runs.join(marked, "rank").select("h", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     spans = work.store(_islands(hits, "h"), "spans").withColumnRenamed("spans", into)
     work.drop_all_but("spans")
-    joined = docs.drop(into).withColumn("_h", F.xxhash64(text)).join(spans.withColumnRenamed("h", "_h"), "_h", "left").drop("_h")
+    key = unused_name(docs, "h")
+    joined = docs.drop(into).withColumn(key, F.xxhash64(text)).join(spans.withColumnRenamed("h", key), key, "left").drop(key)
     return joined.withColumn(into, F.coalesce(F.col(into), F.array().cast("array<struct<start: int, end: int>>")))
 
 

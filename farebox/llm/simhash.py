@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
+from farebox.llm.memory import releasing
 from farebox.llm.workspace import Workspace, read_corpus_table
 
 SEED = 42
@@ -39,44 +41,42 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def segments(max_bits: int) -> list[tuple[int, int]]:
-    """Cut 64 bits into the fewest ``(first bit, width)`` of which one always differs in at most one bit."""
-    n = max_bits // 2 + 1
-    edges = [64 * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def wildcard_masks(n: int, max_bits: int, together: int | None = None) -> list[int]:
+    """Masks of which one at least hides all differences of any two fingerprints within ``max_bits`` bits.
 
+    The 64 bits are cut into so few segments that some ``together`` of them, taken as one, differ in at most one bit; a mask keeps
+    such segments but for one bit.  More segments together tell more fingerprints apart but need more masks, so their
+    number follows from the number ``n`` of fingerprints.
+    """
+
+    def masks(together: int) -> list[int]:
+        parts = max_bits // 2 + 1 if together == 1 else max_bits + together - 1
+        edges = [64 * i // parts for i in range(parts + 1)]
+        chosen = [sum(c) for c in combinations([(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])], together)]
+        return [m ^ 1 << bit for m in chosen for bit in range(64) if m >> bit & 1]
+
+    def cost(found: list[int]) -> float:
+        """Rows listed and chance pairs met."""
+        return n * len(found) + sum(n * n / 2 ** (m.bit_count() + 1) for m in found)
 
-def _bits(column: Column, first: int, width: int) -> Column:
-    mask = (1 << width) - 1
-    return F.shiftrightunsigned(column, first).bitwiseAND(F.lit(mask).cast("long"))
+    return masks(together) if together else min((masks(t) for t in range(1, 5)), key=cost)
 
 
-def near_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+def near_pairs(fingerprints: DataFrame, max_bits: int, together: int | None = None) -> DataFrame:
     """All pairs ``a < b`` of distinct values in column ``fp`` that differ in at most ``max_bits`` bits, each once.
 
-    Each value is listed under every segment with one bit left out.  Two values within reach agree
-    on at least one such variant, so an equality join finds every pair; the join condition verifies
-    the distance and keeps a pair only at the first variant it shares.
+    Each value is listed under every mask.  Two values within reach agree under one of them at least, so an
+    equality join finds every pair; the distance is then verified, and a pair kept only at the first mask it shares.
     """
-    parts = segments(max_bits)
-    variants = []
-    for first, width in parts:
-        segment = _bits(F.col("fp"), first, width)
-        for bit in range(width):
-            rest = segment.bitwiseAND(F.lit(~(1 << bit) & ((1 << width) - 1)).cast("long"))
-            variants.append(F.lit((first + bit) << 56).cast("long").bitwiseOR(rest))
-    listed = fingerprints.select("fp", F.explode(F.array(*variants)).alias("variant"))
-    other = listed.select(F.col("fp").alias("b"), "variant")
-    both = listed.select(F.col("fp").alias("a"), "variant").join(other, "variant")
+    found = wildcard_masks(fingerprints.count(), max_bits, together)
+    masks = F.lit([m - (1 << 64) if m >> 63 else m for m in found])
+    listed = fingerprints.select("fp", F.posexplode(masks).alias("at", "mask")).select("fp", "at", F.col("fp").bitwiseAND(F.col("mask")).alias("rest"))
+    other = listed.select(F.col("fp").alias("b"), "at", "rest")
+    both = listed.select(F.col("fp").alias("a"), "at", "rest").join(other, ["at", "rest"])
     differ = F.col("a").bitwiseXOR(F.col("b"))
-    first_shared = F.lit(-1)
-    for first, width in reversed(parts):
-        part = _bits(differ, first, width)
-        # The bit left out is the one that differs, or the segment's lowest if none does.
-        bit = F.when(part == 0, F.lit(first)).otherwise(F.lit(first) + F.bit_count(part - 1))
-        first_shared = F.when(F.bit_count(part) <= 1, bit).otherwise(first_shared)
-    here = F.shiftrightunsigned("variant", 56).cast("int")
-    return both.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & (here == first_shared)).select("a", "b")
+    near = both.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits))
+    earlier = F.exists(F.slice(masks, F.lit(1), F.col("at")), lambda mask: differ.bitwiseAND(mask) == 0)
+    return near.where(~earlier).select("a", "b")
 
 
 def simhash_groups(
@@ -93,6 +93,7 @@ def simhash_groups(
     """
     work = Workspace(docs.sparkSession, "simhash")
 
+    @releasing
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "fp": [fingerprint(t, shingle_words) for t in batch["text"]]})

@@ -61,10 +61,16 @@ def test_near_pairs_are_complete_and_single(spark):
         for bits in range(1, 7):
             values.add(v ^ sum(1 << b for b in rnd.sample(range(63), bits)))
     frame = spark.createDataFrame([(v,) for v in values], "fp long")
-    pairs = [tuple(r) for r in simhash.near_pairs(frame, 4).collect()]
     ordered = sorted(values)
     wanted = {(a, b) for i, a in enumerate(ordered) for b in ordered[i + 1:] if (a ^ b).bit_count() <= 4}
-    assert len(pairs) == len(set(pairs)) and set(pairs) == wanted
+    for together in (1, 2, 3):
+        pairs = [tuple(r) for r in simhash.near_pairs(frame, 4, together).collect()]
+        assert len(pairs) == len(set(pairs)) and set(pairs) == wanted
+
+
+def test_masks_tell_more_fingerprints_apart():
+    kept = [simhash.wildcard_masks(n, 4)[0].bit_count() for n in (1000, 10**6, 10**9, 10**12)]
+    assert kept == sorted(kept) and kept[0] < 22 and kept[-1] > 30
 
 
 def test_components_of_chains_and_stars(spark):

@@ -50,3 +50,13 @@ def test_near_duplicates_are_judged_by_row(spark):
     docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert {(r["doc_id"], r["text"]) for r in kept} == {(1, a), (1, b), (None, c), (5, d)} and len(kept) == 4
+
+
+def test_other_columns_survive_every_stage(spark, tmp_path):
+    spark.createDataFrame([(1, words(70, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    names = ["row", "group", "told", "score", "lang_pred", "repeated", "leaks", "h", "found"]
+    rows = [(i, words(i, 100), "aa", "s", 0, *(f"{n}{i}" for n in names)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(tuple(r)[5:] for r in docs.collect()) == [r[5:] for r in rows]
