@@ -117,10 +117,13 @@ def checked_priced_rides(ride, booking, vehicle, tariff, discount, order_service
     rides carry NULL distance and price.
     """
     orders = order_price_inputs(distinct_bookings(booking), discount)
-    rides = distinct_rides(ride)
+    return check_and_price(distinct_rides(ride), orders, vehicle, tariff, services_total(order_service, service_type))
+
+
+def check_and_price(rides: DataFrame, orders: DataFrame, vehicle: DataFrame, tariff: DataFrame, services: DataFrame) -> DataFrame:
+    """:func:`checked_priced_rides` for distinct rides, given :func:`order_price_inputs` and :func:`services_total`."""
     carried = ("client_id", "ordered_at", "discount_id", "discount_name", "rate", "distance_km")
     checked = tariff_check(rides, orders, vehicle, carry=carried)
-    services = services_total(order_service, service_type)
     fares = tariff.select(F.col("tariff_id").alias("order_tariff_id"), "price_per_km")
     joined = _with_services(checked, services).join(fares, "order_tariff_id", "left")
     accepted = F.col("status") == "accepted"

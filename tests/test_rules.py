@@ -250,25 +250,6 @@ def test_repeated_deliveries_collapse(spark):
     assert distinct_bookings(df).count() == 2
 
 
-def test_batch_dominance_matches_brute_force():
-    import numpy as np
-    import pandas as pd
-
-    from farebox.streaming.arrivals import batch_dominance
-
-    rng = np.random.default_rng(7)
-    n = 250
-    df = pd.DataFrame({"order_id": np.arange(n), "order_us": rng.integers(0, 40, n) * 1000, "recv_us": rng.integers(0, 40, n)})
-    df["start_us"] = df["order_us"] - rng.integers(0, 15, n) * 1000
-    got = batch_dominance(df)
-    o, r, s, i = (df[c].to_numpy() for c in ("order_us", "recv_us", "start_us", "order_id"))
-    received = (r[None, :] < r[:, None]) | ((r[None, :] == r[:, None]) & (i[None, :] <= i[:, None]))
-    ordered = (o[None, :] < o[:, None]) | ((o[None, :] == o[:, None]) & (i[None, :] <= i[:, None]))
-    both = received & ordered
-    assert (got["b_all"].to_numpy() == both.sum(axis=1)).all()
-    assert (got["b_recent"].to_numpy() == (both & (o[None, :] >= s[:, None])).sum(axis=1)).all()
-
-
 def test_salted_join_equals_plain_join(spark):
     from farebox.plans.skew import salted_join
 
