@@ -10,10 +10,21 @@ from farebox.sources.tables import Tables, new_output_dir
 
 
 def checked_rides(t: Tables) -> DataFrame:
-    """Distinct rides with tariff check, discount and, for accepted rides, price."""
-    return checked_priced_rides(
-        t.ride, t.booking, t.vehicle, t.tariff, t.discount, t.order_service, t.service_type
-    )
+    """Distinct rides with tariff check, discount and, for accepted rides, price.
+
+    All jobs over one bundle of tables share the plan, or the stored table after :func:`price_once`.
+    """
+    if "checked_rides" not in t.derived:
+        t.derived["checked_rides"] = checked_priced_rides(
+            t.ride, t.booking, t.vehicle, t.tariff, t.discount, t.order_service, t.service_type
+        )
+    return t.derived["checked_rides"]
+
+
+def price_once(t: Tables) -> Tables:
+    """Store the checked and priced rides, so that reports over ``t`` read them instead of working them out again."""
+    t.derived["checked_rides"] = materialize(t.spark, checked_rides(t), "checked_rides")
+    return t
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reports for management: driver efficiency, client satisfaction, order trends, revenue.
 
 Every report reads the raw tables of one data folder and derives discounts,
-distances and prices itself, so its work grows with the data.  Reports on
+distances and prices itself, so its work grows with the data.  Given a bundle of tables
+instead of a folder, reports share what one of them has worked out.  Reports on
 revenue use only rides that pass the tariff check.  Aggregations run before
 joins to dimension tables, so a client or driver with many rides never
 multiplies a join, and grouping by a hot key relies on map-side partial
@@ -10,6 +11,8 @@ aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from farebox.functions.timeutil import local_micros, month_start, utc_wall_clock
 from farebox.operators import ratings
 from farebox.operators.dedupe import distinct_bookings, distinct_feedback, distinct_rides
 from farebox.operators.guards import tariff_check
-from farebox.plans.common import checked_rides
+from farebox.plans.common import checked_rides, price_once
 from farebox.plans.ranking import dense_rank_desc
 from farebox.plans.skew import salted_join
 from farebox.sources.tables import Tables, new_output_dir
@@ -56,9 +59,9 @@ def _discount_given(distance, price_per_km, services, rate):
 # ---------------------------------------------------------------- rides
 
 
-def ride_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_speed_outliers(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Rides that are unfinished, have non-positive duration or imply more than 150 km/h."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     rides = distinct_rides(t.ride)
     points = distinct_bookings(t.booking).select("order_id", "start_lon", "start_lat", "end_lon", "end_lat")
     joined = rides.select("ride_id", "order_id", "started_at", "finished_at").join(points, "order_id", "left")
@@ -76,9 +79,9 @@ def ride_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def tariff_mismatch_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_mismatch_by_driver(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per driver: rides, rides rejected by the tariff check and rides with a mismatched tariff."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     checked = tariff_check(distinct_rides(t.ride), distinct_bookings(t.booking), t.vehicle)
     per_driver = checked.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("n_rides"),
@@ -92,14 +95,14 @@ def tariff_mismatch_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("mismatch_share", _safe_div(F.col("n_mismatch"), F.col("n_rides")))
 
 
-def vehicle_tariff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_tariff_drift(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Vehicles whose rides keep landing on orders of another tariff, one row per month with such rides.
 
     Only vehicles with mismatched rides in at least two months are listed, as candidates for another tariff
     class.  ``months_in_row`` counts the months without a break up to this one; ``main_order_tariff_id`` is
     the most frequent tariff of the mismatched orders, the smaller id on ties.
     """
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     checked = tariff_check(distinct_rides(t.ride), distinct_bookings(t.booking), t.vehicle)
     known = checked.where("order_tariff_id is not null and vehicle_tariff_id is not null")
     per_tariff = known.groupBy("transport_id", month_start(F.col("started_at")).alias("month"), "vehicle_tariff_id", "order_tariff_id").agg(
@@ -128,9 +131,9 @@ def vehicle_tariff_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def driver_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_rating_distribution(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Drivers per rating band (unrated, below 3, 3 to 4, above 4), all four bands always present."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     rated = ratings.driver_rating(t.driver, distinct_rides(t.ride), distinct_feedback(t.feedback))
     band = ratings.rating_band(F.col("rating"))
     counts = rated.agg(
@@ -144,9 +147,9 @@ def driver_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def low_rated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_rated_rides(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Reviews scoring 1 or 2 on known rides, with driver, vehicle, tariff and cleaned review text."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     low = distinct_feedback(t.feedback).where(F.col("score").isin(1, 2))
     rides = distinct_rides(t.ride).select("ride_id", "order_id", "driver_id", "transport_id")
     orders = distinct_bookings(t.booking).select("order_id", "tariff_id")
@@ -167,7 +170,7 @@ def _ride_score_totals(t: Tables) -> DataFrame:
     )
 
 
-def _ride_details(t: Tables) -> DataFrame:
+def detail_rows(t: Tables) -> DataFrame:
     scores = _ride_score_totals(t).select("ride_id", "n_scores", "score_sum")
     rides = _accepted(t).join(scores, "ride_id", "left")
     return rides.select(
@@ -179,18 +182,18 @@ def _ride_details(t: Tables) -> DataFrame:
     )
 
 
-def ride_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_details(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """One wide row per accepted ride: order, client, driver, vehicle, model, tariff, discount, price, reviews."""
-    return _ride_details(Tables(spark, data_dir)).drop("started_at", "price_per_km", "rate", "discount_name")
+    return detail_rows(Tables.of(spark, data_dir)).drop("started_at", "price_per_km", "rate", "discount_name")
 
 
 def driver_efficiency(
-    spark: SparkSession, data_dir: str, start: str = "2024-01-01 00:00:00", end: str = "2025-01-01 00:00:00"
+    spark: SparkSession, data_dir: str | Tables, start: str = "2024-01-01 00:00:00", end: str = "2025-01-01 00:00:00"
 ) -> DataFrame:
     """Per driver over [start, end) of ride start: rides, km, revenue, revenue per km, rating, revenue rank."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    rides = _ride_details(t).where((F.col("started_at") >= lo) & (F.col("started_at") < hi))
+    rides = detail_rows(t).where((F.col("started_at") >= lo) & (F.col("started_at") < hi))
     per_driver = rides.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("n_rides"),
         F.sum("distance_km").alias("total_km"),
@@ -214,9 +217,9 @@ def driver_efficiency(
     return dense_rank_desc(spark, out, "revenue", "revenue_rank")
 
 
-def driver_top_revenue(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def driver_top_revenue(spark: SparkSession, data_dir: str | Tables, top_n: int = 10) -> DataFrame:
     """The ``top_n`` drivers by revenue over all accepted rides; ties go to the smaller driver_id."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     per_driver = _accepted(t).where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
         F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("n_rides")
     )
@@ -260,24 +263,24 @@ def _rides_with_scores(t: Tables) -> DataFrame:
     return accepted.join(scores, "ride_id", "left").fillna(zero)
 
 
-def client_satisfaction_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_satisfaction_by_client(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per client: reviews of their accepted rides, mean score, score counts and shares."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     clients = distinct_bookings(t.booking).select("order_id", "client_id")
     rides = _rides_with_scores(t).join(clients, "order_id").where(F.col("client_id").isNotNull())
     return _satisfaction_columns(_satisfaction(rides, "client_id"), "client_id")
 
 
-def client_satisfaction_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_satisfaction_by_tariff(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per tariff: reviews of accepted rides, mean score, score counts and shares."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     rides = _rides_with_scores(t).withColumnRenamed("order_tariff_id", "tariff_id")
     return _satisfaction_columns(_satisfaction(rides, "tariff_id"), "tariff_id")
 
 
-def client_satisfaction_by_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_satisfaction_by_service_type(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per extra service: reviews of accepted rides whose order had it; every service listed."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     kinds = t.order_service.where(F.col("service_type_id").isNotNull()).select(
         "order_id", "service_type_id"
     ).distinct()
@@ -312,19 +315,19 @@ def _order_trends(t: Tables, period, name: str, step: str) -> DataFrame:
     )
 
 
-def order_trends_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_trends_daily(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per local day: orders, clients, share that became rides and change from the previous day."""
-    return _order_trends(Tables(spark, data_dir), F.to_date("ordered_at"), "day", "day")
+    return _order_trends(Tables.of(spark, data_dir), F.to_date("ordered_at"), "day", "day")
 
 
-def order_trends_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_trends_weekly(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per week (Monday start): orders, clients, share that became rides and change from the previous week."""
-    return _order_trends(Tables(spark, data_dir), F.date_trunc("week", F.col("ordered_at")).cast("date"), "week_start", "week")
+    return _order_trends(Tables.of(spark, data_dir), F.date_trunc("week", F.col("ordered_at")).cast("date"), "week_start", "week")
 
 
-def order_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_trends_monthly(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per month: orders, clients, share that became rides and change from the previous month."""
-    return _order_trends(Tables(spark, data_dir), month_start(F.col("ordered_at")), "month", "month")
+    return _order_trends(Tables.of(spark, data_dir), month_start(F.col("ordered_at")), "month", "month")
 
 
 # ---------------------------------------------------------------- revenue
@@ -343,7 +346,7 @@ def _revenue_rides(t: Tables) -> DataFrame:
     )
 
 
-def _management_summary(t: Tables) -> DataFrame:
+def summary_rows(t: Tables) -> DataFrame:
     rides = _revenue_rides(t)
     rolled = rides.rollup("month", "tariff_id").agg(
         F.grouping_id().alias("_g"),
@@ -357,17 +360,17 @@ def _management_summary(t: Tables) -> DataFrame:
     return rolled.select(level.alias("level"), "month", "tariff_id", "n_rides", "fare", "services", "discount", "net")
 
 
-def management_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def management_summary(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per month and tariff, month subtotals and a grand total of rides, fare, services, discount and net."""
-    t = Tables(spark, data_dir)
-    return _write(spark, _management_summary(t), "management_summary")
+    t = Tables.of(spark, data_dir)
+    return _write(spark, summary_rows(t), "management_summary")
 
 
-def discount_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_usage_monthly(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per month and discount: orders that earned it, their priced rides and the money given away."""
     from farebox.operators.discounts import assign_discount
 
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     orders = assign_discount(distinct_bookings(t.booking), t.discount).where(F.col("discount_name").isNotNull())
     per_orders = orders.groupBy(month_start(F.col("ordered_at")).alias("month"), "discount_name").agg(
         F.count(F.lit(1)).alias("n_orders")
@@ -382,9 +385,9 @@ def discount_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_popularity(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per service type: charges, orders charged and gross earnings; share of all priced charges."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     charges = t.order_service.join(t.service_type.select("service_type_id", "price"), "service_type_id")
     per = charges.groupBy("service_type_id").agg(
         F.count(F.lit(1)).alias("n_charges"),
@@ -401,9 +404,9 @@ def service_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("share_of_charges", _safe_div(F.col("n_charges"), total))
 
 
-def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_usage(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per vehicle model: fleet size, accepted rides, km and revenue."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     fleet = t.vehicle.where(F.col("model_id").isNotNull()).groupBy("model_id").agg(F.count(F.lit(1)).alias("n_vehicles"))
     rides = _accepted(t).where(F.col("model_id").isNotNull()).groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_rides"), F.sum("distance_km").alias("total_km"), F.sum("total_price").alias("revenue")
@@ -417,9 +420,9 @@ def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tariff_revenue_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_revenue_per_km(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per tariff: priced rides, km, revenue, revenue per km and mean price."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     per = _revenue_rides(t).groupBy("tariff_id").agg(
         F.count(F.lit(1)).alias("n_rides"), F.sum("distance_km").alias("total_km"), F.sum("total_price").alias("revenue")
     )
@@ -436,7 +439,7 @@ def tariff_revenue_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _client_statement(t: Tables) -> DataFrame:
+def statement_rows(t: Tables) -> DataFrame:
     rides = _revenue_rides(t).where(F.col("client_id").isNotNull())
     return rides.groupBy("client_id", "month").agg(
         F.count(F.lit(1)).alias("n_rides"),
@@ -447,10 +450,10 @@ def _client_statement(t: Tables) -> DataFrame:
     )
 
 
-def client_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_monthly_statement(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per client and month: accepted rides, km, services, discounts and amount due; written by month."""
-    t = Tables(spark, data_dir)
-    statement = _client_statement(t)
+    t = Tables.of(spark, data_dir)
+    statement = statement_rows(t)
     # Range partitioning splits a busy month over several files, each a narrow band of clients.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = statement.repartitionByRange(parts, "month", "client_id").sortWithinPartitions("month", "client_id")
@@ -458,13 +461,13 @@ def client_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("client_id", F.col("month").cast("date").alias("month"), "n_rides", "total_km", "services", "discount", "amount_due")
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per month: priced revenue against the management summary and the client statements."""
-    t = Tables(spark, data_dir)
+    t = price_once(Tables.of(spark, data_dir))  # the rides are read four times
     rides = _revenue_rides(t)
     priced = rides.groupBy("month").agg(F.sum("total_price").alias("priced_total"))
-    summary = _management_summary(t).where(F.col("level") == "month").select("month", F.col("net").alias("summary_total"))
-    statements = _client_statement(t).groupBy("month").agg(F.sum("amount_due").alias("_billed"))
+    summary = summary_rows(t).where(F.col("level") == "month").select("month", F.col("net").alias("summary_total"))
+    statements = statement_rows(t).groupBy("month").agg(F.sum("amount_due").alias("_billed"))
     anonymous = rides.where(F.col("client_id").isNull()).groupBy("month").agg(F.sum("total_price").alias("_anon"))
     joined = (
         priced.join(summary, "month", "left").join(statements, "month", "left").join(anonymous, "month", "left")
@@ -479,9 +482,9 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def client_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_lifetime_value(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per client: orders, accepted rides, money spent, mean price, first and last ride."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     orders = distinct_bookings(t.booking).where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_orders")
     )
@@ -503,9 +506,9 @@ def client_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicle_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_utilization(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per vehicle: rides, distinct drivers, km, revenue and rides rejected for a wrong or missing tariff."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     checked = checked_rides(t)
     per = checked.groupBy("transport_id").agg(
         F.count(F.lit(1)).alias("n_rides"),
@@ -525,9 +528,9 @@ def vehicle_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clients and demand
 
 
-def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_cohort_retention(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Share of each first-order cohort that orders again in each later month."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     active = (
         distinct_bookings(t.booking).where(F.col("client_id").isNotNull())
         .select("client_id", month_start(F.col("ordered_at")).alias("month")).distinct()
@@ -550,9 +553,9 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("retention", _safe_div(F.col("n_active"), F.col("cohort_size")))
 
 
-def inactive_clients(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00", days: int = 90) -> DataFrame:
+def inactive_clients(spark: SparkSession, data_dir: str | Tables, as_of: str = "2025-01-01 00:00:00", days: int = 90) -> DataFrame:
     """Clients who never ordered or whose last order is more than ``days`` days before ``as_of``."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     cutoff = F.lit(as_of).cast("timestamp_ntz")
     last = distinct_bookings(t.booking).where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.max("ordered_at").alias("last_ordered_at")
@@ -567,9 +570,9 @@ def inactive_clients(spark: SparkSession, data_dir: str, as_of: str = "2025-01-0
     )
 
 
-def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_profile(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Orders per weekday (1 = Monday) and hour with their share; all 168 slots listed."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     with_ride = distinct_rides(t.ride).select("order_id").distinct().withColumn("_ride", F.lit(1))
     orders = distinct_bookings(t.booking).select(
         "order_id", (F.weekday("ordered_at") + 1).alias("weekday"), F.hour("ordered_at").alias("hour")
@@ -595,9 +598,9 @@ def _valid_trips(t: Tables, need_end: bool) -> DataFrame:
     return with_geodesic_km(b, "distance_km", "start_lon", "start_lat", "end_lon", "end_lat")
 
 
-def start_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_zone_demand(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Orders per 0.01-degree pickup cell, distinct clients and mean trip length."""
-    trips = _valid_trips(Tables(spark, data_dir), need_end=False)
+    trips = _valid_trips(Tables.of(spark, data_dir), need_end=False)
     return trips.groupBy(grid_cell(F.col("start_lon")).alias("zone_x"), grid_cell(F.col("start_lat")).alias("zone_y")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_distinct("client_id").alias("n_clients"),
@@ -605,29 +608,33 @@ def start_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_destination_matrix(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Orders between pairs of 0.01-degree cells with mean trip length."""
-    trips = _valid_trips(Tables(spark, data_dir), need_end=True)
+    trips = _valid_trips(Tables.of(spark, data_dir), need_end=True)
     return trips.groupBy(
         grid_cell(F.col("start_lon")).alias("from_x"), grid_cell(F.col("start_lat")).alias("from_y"),
         grid_cell(F.col("end_lon")).alias("to_x"), grid_cell(F.col("end_lat")).alias("to_y"),
     ).agg(F.count(F.lit(1)).alias("n_orders"), F.avg("distance_km").alias("mean_distance_km"))
 
 
-def trips_from_home(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
-    """Per client with a valid home: orders starting within ``radius_km`` of home and mean home distance."""
-    t = Tables(spark, data_dir)
+def home_distances(t: Tables, join: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``client_id, home_km`` of each distinct order with a valid start whose client has a valid home."""
     homes = t.client.where(valid_point(F.col("home_lon"), F.col("home_lat"))).select("client_id", "home_lon", "home_lat")
     starts = distinct_bookings(t.booking).where(
         F.col("client_id").isNotNull() & valid_point(F.col("start_lon"), F.col("start_lat"))
     ).select("order_id", "client_id", "start_lon", "start_lat")
+    joined = join(starts, homes) if join else starts.join(homes, "client_id")
+    return with_geodesic_km(joined, "home_km", "start_lon", "start_lat", "home_lon", "home_lat").select("client_id", "home_km")
+
+
+def trips_from_home(spark: SparkSession, data_dir: str | Tables, radius_km: float = 0.5) -> DataFrame:
+    """Per client with a valid home: orders starting within ``radius_km`` of home and mean home distance."""
     # One account may place a large share of all bookings: salt its rows.
-    joined = salted_join(starts, homes, "client_id", spread_by="order_id")
-    measured = with_geodesic_km(joined, "d", "start_lon", "start_lat", "home_lon", "home_lat")
+    measured = home_distances(Tables.of(spark, data_dir), lambda a, b: salted_join(a, b, "client_id", spread_by="order_id"))
     per = measured.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.col("d") <= radius_km).alias("n_from_home"),
-        F.avg("d").alias("mean_home_distance_km"),
+        F.count_if(F.col("home_km") <= radius_km).alias("n_from_home"),
+        F.avg("home_km").alias("mean_home_distance_km"),
     )
     return per.select(
         "client_id", "n_orders", "n_from_home", _safe_div(F.col("n_from_home"), F.col("n_orders")).alias("home_share"),
@@ -650,9 +657,9 @@ def driver_shift_rows(rides: DataFrame, gap_minutes: int = 60) -> DataFrame:
     return tagged.withColumn("shift_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_shifts(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Shifts per driver: first and last ride start, rides, last finish and minutes on trips."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     rides = distinct_rides(t.ride).where(F.col("driver_id").isNotNull())
     tagged = driver_shift_rows(rides)
     return tagged.groupBy("driver_id", "shift_no").agg(
@@ -664,9 +671,9 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("shift_no")
 
 
-def driver_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_daily_utilization(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per driver and start day: rides, minutes on trips, accepted rides and their revenue."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     rides = checked_rides(t).where(F.col("driver_id").isNotNull())
     return rides.groupBy("driver_id", F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rides"),
@@ -676,9 +683,9 @@ def driver_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unfulfilled_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfulfilled_bookings(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Orders that never became a ride, per month, tariff and channel."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     served = t.ride.select("order_id").distinct().withColumn("_ride", F.lit(1))
     orders = distinct_bookings(t.booking).join(served, "order_id", "left")
     per = orders.groupBy(
@@ -687,9 +694,9 @@ def unfulfilled_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("unfulfilled_share", _safe_div(F.col("n_unfulfilled"), F.col("n_orders")))
 
 
-def channel_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix_monthly(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Orders per month and normalised channel with each channel's share of the month."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     per = distinct_bookings(t.booking).groupBy(
         month_start(F.col("ordered_at")).alias("month"), normalize_channel(F.col("channel")).alias("channel")
     ).agg(F.count(F.lit(1)).alias("n_orders"))
@@ -697,11 +704,11 @@ def channel_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("share", _safe_div(F.col("n_orders"), month_total))
 
 
-def late_booking_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_booking_arrivals(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Bookings received more than an hour after they were placed, per month and channel."""
     from farebox.functions.timeutil import local_to_utc_micros
 
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     b = distinct_bookings(t.booking)
     delay_h = (F.unix_micros("received_at") - local_to_utc_micros(F.col("ordered_at"))).cast("double") / 3.6e9
     rows = b.select(
@@ -716,9 +723,9 @@ def late_booking_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("month", "channel", "n_orders", "n_late", _safe_div(F.col("n_late"), F.col("n_orders")).alias("late_share"), "max_delay_hours")
 
 
-def driver_rating_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_rating_monthly(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """Per driver and UTC month of review: scores that month and the running rating."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     scores = ratings.counted_scores(distinct_feedback(t.feedback), distinct_rides(t.ride))
     per = scores.groupBy("driver_id", month_start(utc_wall_clock(F.col("created_at"))).alias("month")).agg(
         F.count(F.lit(1)).alias("n_scores"), F.sum("score").alias("_sum")

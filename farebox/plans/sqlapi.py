@@ -15,7 +15,7 @@ from pyspark.sql.functions import pandas_udf
 
 from farebox.functions.geo import geodesic_km_numpy
 from farebox.plans import reports
-from farebox.plans.common import checked_rides
+from farebox.plans.common import checked_rides, price_once
 from farebox.sources.schemas import TABLE_NAMES
 from farebox.sources.tables import Tables
 from farebox.workers import ship_package
@@ -49,6 +49,47 @@ FUNCTION_SQL = (
               GROUP BY 1, 2""",
 )
 
+#: Reports with parameters, whose defaults are those of the jobs of the same names.
+REPORT_SQL = {
+    # One row per driver is ranked, in one task.
+    "driver_efficiency": """
+CREATE OR REPLACE TEMPORARY FUNCTION driver_efficiency(
+  period_start TIMESTAMP_NTZ DEFAULT TIMESTAMP_NTZ'2024-01-01 00:00:00',
+  period_end TIMESTAMP_NTZ DEFAULT TIMESTAMP_NTZ'2025-01-01 00:00:00')
+RETURNS TABLE RETURN
+SELECT driver_id, n_rides, total_km, revenue, try_divide(revenue, total_km) AS revenue_per_km, rating,
+       dense_rank() OVER (ORDER BY revenue DESC) AS revenue_rank
+FROM (
+  SELECT d.driver_id, count(r.ride_id) AS n_rides, coalesce(sum(r.distance_km), 0D) AS total_km,
+         coalesce(sum(r.total_price), 0D) AS revenue, try_divide(sum(r.score_sum), sum(r.n_scores)) AS rating
+  FROM driver d LEFT JOIN rated_rides r
+    ON r.driver_id = d.driver_id AND r.started_at >= period_start AND r.started_at < period_end
+  GROUP BY d.driver_id)""",
+    "driver_top_revenue": """
+CREATE OR REPLACE TEMPORARY FUNCTION driver_top_revenue(top_n INT DEFAULT 10)
+RETURNS TABLE RETURN
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC, driver_id) AS position, driver_id, revenue, n_rides
+  FROM (SELECT driver_id, coalesce(sum(total_price), 0D) AS revenue, count(*) AS n_rides
+        FROM accepted_rides WHERE driver_id IS NOT NULL GROUP BY driver_id))
+WHERE position <= top_n""",
+    "inactive_clients": """
+CREATE OR REPLACE TEMPORARY FUNCTION inactive_clients(
+  as_of TIMESTAMP_NTZ DEFAULT TIMESTAMP_NTZ'2025-01-01 00:00:00', days INT DEFAULT 90)
+RETURNS TABLE RETURN
+SELECT client_id, n_orders, last_ordered_at, datediff(to_date(as_of), to_date(last_ordered_at)) AS days_inactive
+FROM (SELECT c.client_id, count(DISTINCT b.order_id) AS n_orders, max(b.ordered_at) AS last_ordered_at
+      FROM client c LEFT JOIN booking b ON b.client_id = c.client_id GROUP BY c.client_id)
+WHERE n_orders = 0 OR last_ordered_at < timestampadd(DAY, -days, as_of)""",
+    "trips_from_home": """
+CREATE OR REPLACE TEMPORARY FUNCTION trips_from_home(radius_km DOUBLE DEFAULT 0.5D)
+RETURNS TABLE RETURN
+SELECT client_id, count(*) AS n_orders, count_if(near) AS n_from_home, count_if(near) / count(*) AS home_share,
+       avg(home_km) AS mean_home_distance_km
+FROM (SELECT client_id, home_km, home_km <= radius_km AS near FROM home_distances)
+GROUP BY client_id""",
+}
+
 # Distance and fare of every distinct booking, written only in SQL.
 BOOKING_FARES_SQL = """
 WITH trips AS (
@@ -61,8 +102,26 @@ FROM measured m LEFT JOIN tariff t ON m.tariff_id = t.tariff_id
 """
 
 
+#: Orders, revenue, drivers and client scores per month, written on top of the registered reports.
+SCORECARD_SQL = """
+WITH revenue AS (
+  SELECT month, net FROM management_summary() WHERE level = 'month'
+), rides AS (
+  SELECT trunc(to_date(ordered_at), 'MM') AS month, count(DISTINCT driver_id) AS n_drivers,
+         try_divide(sum(score_sum), sum(n_scores)) AS mean_score
+  FROM ride_details() GROUP BY 1
+), monthly AS (
+  SELECT month, n_orders, ride_share, coalesce(net, 0D) AS net_revenue, coalesce(n_drivers, 0L) AS n_drivers, mean_score
+  FROM order_trends_monthly() LEFT JOIN revenue USING (month) LEFT JOIN rides USING (month)
+)
+SELECT *, try_divide(net_revenue, n_drivers) AS revenue_per_driver,
+       net_revenue - lag(net_revenue) OVER (ORDER BY month) AS revenue_change
+FROM monthly
+"""
+
+
 def register_sql(spark: SparkSession, t: Tables) -> list[str]:
-    """Register the twelve tables and the ride reports as views, and the SQL functions.
+    """Register the twelve tables and the checked rides as views, and the distance, fare and revenue functions.
 
     Returns the names of the registered views.
     """
@@ -84,25 +143,48 @@ REPORTS = (
     reports.client_satisfaction_by_tariff, reports.client_satisfaction_by_service_type, reports.order_trends_daily,
     reports.order_trends_weekly, reports.order_trends_monthly, reports.management_summary, reports.discount_usage_monthly,
     reports.service_popularity, reports.model_usage, reports.tariff_revenue_per_km, reports.client_monthly_statement,
-    reports.revenue_reconciliation, reports.client_lifetime_value, reports.vehicle_utilization, reports.client_cohort_retention,
+    reports.client_lifetime_value, reports.vehicle_utilization, reports.client_cohort_retention,
     reports.inactive_clients, reports.hourly_demand_profile, reports.start_zone_demand, reports.origin_destination_matrix,
     reports.trips_from_home, reports.driver_shifts, reports.driver_daily_utilization, reports.unfulfilled_bookings,
     reports.channel_mix_monthly, reports.late_booking_arrivals, reports.driver_rating_monthly,
 )
 
 
-def register_reports(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register every report as a view that has the report's name; returns the names.
+#: Reports that the jobs of these names write as tables.
+ROWS = {"management_summary": reports.summary_rows, "client_monthly_statement": reports.statement_rows}
 
-    A view is planned anew whenever SQL reads it, so filters and column lists in the query reach the report.
+
+def register_reports(spark: SparkSession, t: Tables) -> list[str]:
+    """Make every report a SQL table function of its name, after :func:`register_sql`; returns the names.
+
+    ``SELECT * FROM driver_top_revenue(top_n => 5)`` or ``SELECT * FROM order_trends_daily()``: parameters have defaults.  Reports without
+    parameters are views of their name as well.  Nothing is computed or written until a query reads a report, and its
+    filters and column lists reach into it.
     """
+    reports.detail_rows(t).createOrReplaceTempView("rated_rides")
+    reports.home_distances(t).createOrReplaceTempView("home_distances")
     for report in REPORTS:
-        report(spark, data_dir).createOrReplaceTempView(report.__name__)
+        name = report.__name__
+        if name in REPORT_SQL:
+            spark.sql(REPORT_SQL[name])
+            continue
+        rows = ROWS[name](t) if name in ROWS else report(spark, t)
+        rows.createOrReplaceTempView(name)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS TABLE RETURN SELECT * FROM {name}")
     return [report.__name__ for report in REPORTS]
 
 
 def register_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register everything, then compute each distinct booking's distance and base fare in SQL."""
-    register_sql(spark, Tables(spark, data_dir))
-    register_reports(spark, data_dir)
+    t = Tables(spark, data_dir)
+    register_sql(spark, t)
+    register_reports(spark, t)
     return spark.sql(BOOKING_FARES_SQL)
+
+
+def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Management's scorecard per month, from SQL text that calls the registered reports over rides priced once."""
+    t = price_once(Tables(spark, data_dir))
+    register_sql(spark, t)
+    register_reports(spark, t)
+    return spark.sql(SCORECARD_SQL)

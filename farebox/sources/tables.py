@@ -16,7 +16,10 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema.
+
+    Text in CSV may hold line breaks, so Spark reads each CSV file in one task: deliver large tables as many files, or as Parquet.
+    """
     reader = spark.read.schema(SCHEMAS[name])
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
@@ -38,6 +41,12 @@ class Tables:
         self.data_dir = data_dir
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = dict(overrides)
+        self.derived: dict[str, DataFrame] = {}  # tables worked out from these, shared by the jobs that need them
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
+        """The tables of a data folder, or ``source`` itself if it is a bundle of tables already."""
+        return source if isinstance(source, Tables) else cls(spark, source)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -91,9 +100,10 @@ def _schema_mismatch(spark: SparkSession, data_dir: str, name: str, fmt: str) ->
         header = spark.read.option("header", True).csv(path).columns
         return None if header == declared.names else f"{name}: header {header}, declared {declared.names}"
     if fmt == "json":
-        names = sorted(spark.read.json(path).columns)
-        extra = set(names) - set(declared.names)
-        return None if not extra else f"{name}: unexpected fields {sorted(extra)}"
+        # A row may leave out a field that is NULL; one that no row has is missing, unless there are no rows.
+        names = set(spark.read.json(path).columns)
+        extra, missing = names - set(declared.names), set(declared.names) - names
+        return f"{name}: unexpected fields {sorted(extra)}, missing fields {sorted(missing)}" if names and (extra or missing) else None
     raise ValueError(f"unsupported source format: {fmt}")
 
 

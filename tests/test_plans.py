@@ -21,7 +21,7 @@ def _plan(df) -> str:
     "build",
     [
         lambda s, d: checked_rides(Tables(s, d)),
-        lambda s, d: reports._management_summary(Tables(s, d)),
+        lambda s, d: reports.summary_rows(Tables(s, d)),
         lambda s, d: jobs.driver_rating(s, d),
         lambda s, d: reports.trips_from_home(s, d),
     ],

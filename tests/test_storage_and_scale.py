@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.guards import RejectedRowsError
-from farebox.plans import analytics, ingest, jobs, sqlapi
+from farebox.plans import analytics, ingest, jobs
 from farebox.plans.ranking import dense_rank_desc
-from farebox.sources.tables import Tables, read_table, storage_root
+from farebox.sources.schemas import TABLE_NAMES
+from farebox.sources.tables import Tables, load_tables, read_table, storage_root
 from farebox.streaming import jobs as streams
 
 
@@ -78,8 +79,10 @@ def test_csv_text_with_line_breaks_and_quotes(spark, tmp_path):
     assert [r["comment"] for r in rows] == ['two\nlines, "quoted"', None, ""]
 
 
-def test_every_report_is_a_view(spark, sf0001):
-    names = sqlapi.register_reports(spark, sf0001)
-    assert len(names) == len(set(names)) == len(sqlapi.REPORTS)
-    total = spark.sql("select count(*) from order_trends_daily").count()
-    assert total == 1
+def test_json_without_a_declared_field_is_refused(spark, sf0001, tmp_path):
+    for name in TABLE_NAMES:
+        table = getattr(Tables(spark, sf0001), name).limit(50)
+        (table.drop("driver_id") if name == "ride" else table).write.option("ignoreNullFields", False).json(str(tmp_path / f"{name}.json"))
+    with pytest.raises(ValueError, match="ride: .*missing fields .'driver_id'"):
+        load_tables(spark, str(tmp_path), str(tmp_path / "out"), "json")
+    assert not (tmp_path / "out").exists()
