@@ -57,10 +57,14 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def page_records(page_id: int, url: str | None, html: str | None, refers_to: int | None, segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a response, in segments if it is long, or a revisit of an equal page."""
+def record_name(page_id: int, row: int) -> str:
+    """Id of a page's record; rows that share a page id have records of their own."""
+    return f"<urn:page:{page_id}:{row}>"
+
+
+def page_records(name: str, url: str | None, html: str | None, refers_to: str | None, segment_bytes: int) -> Iterator[bytes]:
+    """The records of one page: a response, in segments if it is long, or a revisit of the record ``refers_to``."""
     payload = (html or "").encode("utf-8", "replace")
-    name = f"<urn:page:{page_id}>"
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": name,
@@ -72,7 +76,7 @@ def page_records(page_id: int, url: str | None, html: str | None, refers_to: int
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": profile}
+        fields |= {"WARC-Refers-To": refers_to, "WARC-Profile": profile}
         yield _record(fields, head + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -84,7 +88,7 @@ def page_records(page_id: int, url: str | None, html: str | None, refers_to: int
     for number, segment in enumerate(segments[1:], 2):
         more = {
             "WARC-Type": "continuation",
-            "WARC-Record-ID": f"<urn:page:{page_id}:{number}>",
+            "WARC-Record-ID": f"{name[:-1]}:{number}>",
             "WARC-Date": fields["WARC-Date"],
             "WARC-Segment-Number": number,
             "WARC-Segment-Origin-ID": name,
@@ -98,27 +102,30 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
 
     Of pages with equal payloads of ``min_bytes`` or more the one with the largest ``page_id`` is stored as a response and
     the others as revisits of it; shorter ones are all stored.  Payloads are the html in UTF-8, sent in chunks
-    and cut into continuation records every ``segment_bytes`` bytes.  A NULL html is an empty payload.  A repeated row
-    is stored again under the same record id; rows with a NULL ``page_id`` cannot be referred to and are left out.  Other
+    and cut into continuation records every ``segment_bytes`` bytes.  A NULL html is an empty payload.  Every row
+    is stored, also repeated ones and different pages with one id; rows with a NULL ``page_id`` cannot be referred to and are left out.  Other
     columns are ignored.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", html.alias("html"))
-    rows = rows.withColumn("sha", F.sha1("html"))
+    rows = rows.withColumn("sha", F.sha1("html")).withColumn("row", F.monotonically_increasing_id())
     # Only payloads of several pages need a reference; where few do, no page has to move for the join.
-    again = rows.where(F.octet_length("html") >= min_bytes).groupBy("sha").agg(F.max("page_id").alias("kept"), F.min("page_id").alias("least"))
-    linked = rows.join(again.where("least < kept").select("sha", "kept"), "sha", "left")
+    again = rows.where(F.octet_length("html") >= min_bytes).groupBy("sha").agg(
+        F.max("page_id").alias("kept"), F.min("page_id").alias("least"), F.max_by("row", "page_id").alias("kept_row")
+    )
+    linked = rows.join(again.where("least < kept").select("sha", "kept", "kept_row"), "sha", "left")
     linked = linked.withColumn("refers_to", F.when(F.col("kept") != F.col("page_id"), F.col("kept")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            refers = [None if pd.isna(r) else int(r) for r in batch["refers_to"]]
+            names = list(map(record_name, batch["page_id"], batch["row"]))
+            refers = [None if pd.isna(p) else record_name(int(p), int(r)) for p, r in zip(batch["refers_to"], batch["kept_row"])]
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = zip(part["page_id"], part["url"], part["html"], refers[at:at + 500])
+                found = zip(names[at:at + 500], part["url"], part["html"], refers[at:at + 500])
                 yield pd.DataFrame({"record": [r for page in found for r in page_records(*page, segment_bytes)]})
 
-    records = linked.select("page_id", "url", "html", "refers_to").mapInPandas(run, "record binary")
+    records = linked.select("page_id", "row", "url", "html", "refers_to", "kept_row").mapInPandas(run, "record binary")
     # A record is a line that ends with two line breaks; a WARC file is nothing but such records.
     records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", RECORD_END).text(path, compression="gzip")
 

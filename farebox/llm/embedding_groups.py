@@ -148,7 +148,7 @@ def link_vectors(
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": [], "b": []}, dtype="int64")
 
     crowded = ranged().groupBy("range").count().where(F.col("count") > block).select("range", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    members = ranged("row", "v").join(F.broadcast(crowded), "range", "left").fillna(1, ["blocks"])
+    members = ranged("row", "v").join(crowded, "range", "left").fillna(1, ["blocks"])
     dealt = in_block_pairs(members, "range", max(1024, n * passes[depth] // 8192))
     links = dealt.groupBy("task").applyInPandas(find_links, "a long, b long")
     roots = work.store(connected_components(links, work).withColumnRenamed("node", "row"), "roots")

@@ -190,7 +190,9 @@ def identify_language(
             yield pa.StructArray.from_arrays([languages, pa.array(np.concatenate([s for _, s in found] or [np.zeros(0)]))], ["lang", "score"])
 
     name, score = into
-    marked = docs.drop(*into).withColumn(name, predict(F.col(text_col)))
+    # A filter on the prediction would otherwise run it a second time.
+    once = predict.asNondeterministic()
+    marked = docs.drop(*into).withColumn(name, once(F.col(text_col)))
     return marked.withColumn(score, F.col(name)["score"]).withColumn(name, F.col(name)["lang"])
 
 

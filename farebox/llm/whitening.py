@@ -149,4 +149,5 @@ def whiten(vectors: DataFrame, model: Whitening, vector_col: str = "embedding")
 
     vector = F.col(vector_col).cast("array<double>")
     usable = F.when(is_complete(vector) & (F.size(vector) == width) & F.lit(width > 0), vector)
-    return vectors.withColumn("whitened", project(usable))
+    # Exploding the numbers would otherwise compute them twice.
+    return vectors.withColumn("whitened", project.asNondeterministic()(usable))

@@ -148,17 +148,24 @@ def test_archives_round_trip(spark, tmp_path):
     # Made-up pages: equal, empty, missing and long ones, and one that looks like archive records.
     html = ["<p>a</p>", "<p>a</p>", None, "", "x" * 50_000, "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 900, "é🙂\r\n\r\n"]
     pages = spark.createDataFrame([(i, f"http://example.org/{i}", h) for i, h in enumerate(html)] + [(None, None, "lost")], "page_id long, url string, html string")
-    archives.write_archives(pages.union(pages.where("page_id = 4")), str(tmp_path / "w"), segment_bytes=7000)
+    # A long page three times under one id, and another long page with that id.
+    other = spark.createDataFrame([(4, None, "y" * 40_000)], pages.schema)
+    archives.write_archives(pages.union(pages.where("page_id = 4")).union(pages.where("page_id = 4")).union(other), str(tmp_path / "w"), segment_bytes=7000)
     segments = archives.read_segments(spark, str(tmp_path / "w"))
-    rows = {r["record_id"]: r for r in archives.reassemble(segments).collect()}
-    assert len(rows) == len(html) and all(r["complete"] for r in rows.values())
-    for i, h in enumerate(html):
-        r, raw = rows[f"<urn:page:{i}>"], (h or "").encode()
+    rows = archives.reassemble(segments).collect()
+    assert len(rows) == len({r["record_id"] for r in rows}) == len(html) + 3 and all(r["complete"] for r in rows)
+    page = {r["record_id"]: int(r["record_id"].split(":")[2]) for r in rows}
+    for r in rows:
+        i = page[r["record_id"]]
+        raw = b"y" * 40_000 if r["payload"] and r["payload"][:1] == b"y" else (html[i] or "").encode()
         assert r["digest"] == archives.digest(raw)
-        assert (r["type"], r["refers_to"]) == (("revisit", f"<urn:page:{i + 1}>") if i in (0, 2) else ("response", None))
+        assert (r["type"], page.get(r["refers_to"])) == (("revisit", i + 1) if i in (0, 2) else ("response", None))
         assert r["payload"] == raw if r["type"] == "response" else r["http_bytes"] == len(raw)
+    assert sorted(page.values()) == [0, 1, 2, 3, 4, 4, 4, 4, 5, 6]
     broken = archives.reassemble(segments.where("segment is null or segment <> 2")).where("not complete")
-    assert {r["record_id"] for r in broken.collect()} == {"<urn:page:4>", "<urn:page:5>"}
+    assert sorted(page[r["record_id"]] for r in broken.collect()) == [4, 4, 4, 4, 5]
+    archives.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert archives.reassemble(archives.read_segments(spark, str(tmp_path / "none"))).count() == 0
 
 
 def test_vector_links_match_brute_force(spark):
