@@ -6,7 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -179,7 +179,7 @@ def reassemble(segments: DataFrame) -> DataFrame:
     """
     schema = "record_id string, type string, url string, digest string, refers_to string, payload binary, http_bytes long, complete boolean"
 
-    def finish(first: pd.Series, block: bytes, whole: bool) -> list:
+    def finish(first: Mapping, block: bytes, whole: bool) -> list:
         sha = (first["digest"] or "").removeprefix("sha1:") or None
         payload, stated = None, None
         if first["type"] == "revisit":
@@ -195,14 +195,14 @@ def reassemble(segments: DataFrame) -> DataFrame:
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([finish(r, r["block"], True) for _, r in batch.iterrows()], columns=names, dtype=object)
+            yield pd.DataFrame([finish(r, r["block"], True) for r in batch.to_dict("records")], columns=names, dtype=object)
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("segment").drop_duplicates("segment")
         block = b"".join(group["block"])
         numbers = group["segment"].tolist()
         whole = numbers == list(range(1, len(numbers) + 1)) and group["total"].iloc[-1] == len(block)
-        return pd.DataFrame([finish(group.iloc[0], block, bool(whole))], columns=names, dtype=object)
+        return pd.DataFrame([finish(group.iloc[0].to_dict(), block, bool(whole))], columns=names, dtype=object)
 
     alone = segments.where("segment is null").mapInPandas(single, schema)
     parts = segments.where("segment is not null").withColumn("origin", F.coalesce("origin", "record_id"))
