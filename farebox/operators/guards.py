@@ -70,10 +70,15 @@ def check_tariff_match(rides: DataFrame, bookings: DataFrame, vehicle: DataFrame
     return accepted, rejected
 
 
+def password_reason(password: F.Column, min_length: int = MIN_PASSWORD_LENGTH) -> F.Column:
+    """Why a password is refused, or NULL; its length is counted in characters, spaces included."""
+    return F.when(password.isNull(), F.lit("missing")).when(F.char_length(password) < min_length, F.lit("too_short"))
+
+
 def password_check(client: DataFrame, min_length: int = MIN_PASSWORD_LENGTH) -> DataFrame:
     """Per client: password length in characters, status and reason; the password is dropped."""
     length = F.char_length("password")
-    reason = F.when(F.col("password").isNull(), F.lit("missing")).when(length < min_length, F.lit("too_short"))
+    reason = password_reason(F.col("password"), min_length)
     return client.select(
         "client_id",
         length.cast("int").alias("password_length"),
