@@ -67,12 +67,14 @@ def near_pairs(fingerprints: DataFrame, max_bits: int, together: int | None = No
 
     Each value is listed under every mask.  Two values within reach agree under one of them at least, so an
     equality join finds every pair; the distance is then verified, and a pair kept only at the first mask it shares.
+    The lists are many times larger than the values they come from, which Spark's estimate misses, so the join is
+    told to sort and merge: it would otherwise send the lists through the driver.
     """
     found = wildcard_masks(fingerprints.count(), max_bits, together)
     masks = F.lit([m - (1 << 64) if m >> 63 else m for m in found])
     listed = fingerprints.select("fp", F.posexplode(masks).alias("at", "mask")).select("fp", "at", F.col("fp").bitwiseAND(F.col("mask")).alias("rest"))
     other = listed.select(F.col("fp").alias("b"), "at", "rest")
-    both = listed.select(F.col("fp").alias("a"), "at", "rest").join(other, ["at", "rest"])
+    both = listed.select(F.col("fp").alias("a"), "at", "rest").join(other.hint("merge"), ["at", "rest"])
     differ = F.col("a").bitwiseXOR(F.col("b"))
     near = both.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits))
     earlier = F.exists(F.slice(masks, F.lit(1), F.col("at")), lambda mask: differ.bitwiseAND(mask) == 0)
