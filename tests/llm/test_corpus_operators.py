@@ -68,6 +68,13 @@ def test_near_pairs_are_complete_and_single(spark):
         assert len(pairs) == len(set(pairs)) and set(pairs) == wanted
 
 
+def test_lists_of_masked_fingerprints_are_not_broadcast(spark, capsys):
+    frame = spark.range(20_000).selectExpr("xxhash64(id) fp")
+    simhash.near_pairs(frame, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_masks_tell_more_fingerprints_apart():
     kept = [simhash.wildcard_masks(n, 4)[0].bit_count() for n in (1000, 10**6, 10**9, 10**12)]
     assert kept == sorted(kept) and kept[0] < 22 and kept[-1] > 30
