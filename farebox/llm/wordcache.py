@@ -105,6 +105,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         keep = self._met_again
+        keep[0] = True  # the empty word, which has no ids and which no tokenizer need encode
         self._ids = self._ids[np.repeat(keep, self._counts)]
         self._known, self._counts = self._known.filter(pa.array(keep)), self._counts[keep]
         self._met_again = np.zeros(len(self._counts), bool)

@@ -134,6 +134,15 @@ def test_word_store_forgets_without_changing_ids():
         assert len(encoder._known) <= 20 + 2 * 64
 
 
+def test_empty_texts_are_encoded_after_words_were_forgotten():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = token_files.TextEncoder(f.read()).encode
+    encode.__self__._limit = 20
+    for i in range(10):
+        assert len(encode([words(i, 60)])[0]) > 60
+    assert [len(ids) for ids in encode(["", "a"])] == [0, 1]
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
