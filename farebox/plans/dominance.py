@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from farebox.plans.common import materialize
 from farebox.workers import ship_package
 
+BLOCK_ROWS = 250_000  # a block is held in memory by one task
+
 _SCHEMA = "id bigint, kind string, grp bigint, x bigint, x2 bigint, y bigint, y2 bigint, weight bigint"
 
 
@@ -62,8 +64,13 @@ def _places(*columns: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _in_blocks(rows: DataFrame, order: tuple[str, str], block: str, count: Callable[[dict], np.ndarray]) -> DataFrame:
-    """Cut rows into blocks along ``order`` and add the block's number and ``count`` of its columns to ``n``."""
+def number_of_blocks(rows: DataFrame) -> int:
+    """More rows make more blocks, not larger ones."""
+    return max(-(-rows.count() // BLOCK_ROWS), 1)
+
+
+def _in_blocks(rows: DataFrame, blocks: int, order: tuple[str, str], block: str, count: Callable[[dict], np.ndarray]) -> DataFrame:
+    """Cut rows into so many ``blocks`` along ``order`` and add the block's number and ``count`` of its columns to ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(batches)
@@ -77,7 +84,7 @@ def _in_blocks(rows: DataFrame, order: tuple[str, str], block: str, count: Calla
 
     keys = ["grp", *order]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + f", {block} bigint"
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.repartitionByRange(blocks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def count_preceding(rows: DataFrame) -> DataFrame:
@@ -89,11 +96,12 @@ def count_preceding(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
     rows = rows.select(*[F.col(f.split()[0]).cast(f.split()[1]) for f in _SCHEMA.split(", ")], F.lit(0).cast("bigint").alias("n"))
+    blocks = number_of_blocks(rows)
     # Within a block of the second order: earlier rows with a smaller place in the first.
-    rows = _in_blocks(rows, ("y", "y2"), "block_y", lambda c: c["weight"] + smaller_before(c["grp"], _places(c["x"], c["x2"]), c["weight"]))
+    rows = _in_blocks(rows, blocks, ("y", "y2"), "block_y", lambda c: c["weight"] + smaller_before(c["grp"], _places(c["x"], c["x2"]), c["weight"]))
     rows = materialize(spark, rows, "blocks_by_arrival")
     # Within a block of the first order: earlier rows from earlier blocks of the second.
-    rows = _in_blocks(rows, ("x", "x2"), "block_x", lambda c: smaller_before(c["grp"], c["block_y"], c["weight"]))
+    rows = _in_blocks(rows, blocks, ("x", "x2"), "block_x", lambda c: smaller_before(c["grp"], c["block_y"], c["weight"]))
     rows = materialize(spark, rows, "blocks_by_order")
 
     def earlier_blocks(cells: pd.DataFrame) -> pd.DataFrame:
