@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.dedupe import distinct_bookings
-from farebox.plans import jobs
+from farebox.plans import dominance, jobs
 from farebox.plans.corrections import late_discount_corrections, wrong_discounts
 from farebox.plans.dominance import orders_known_on_arrival, smaller_before
 from farebox.sources.tables import Tables
@@ -41,7 +41,21 @@ def test_orders_known_on_arrival_match_brute_force(spark, n):
     assert_same_rows(found, _brute_force(orders), ["order_id"])
 
 
-def test_a_busy_client_is_spread_over_tasks(spark):
+def test_blocks_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(dominance, "BLOCK_ROWS", 500)
+    sizes = []
+    for n in (1000, 4000):
+        rows = spark.range(n).selectExpr("id", "'all' kind", "id % 3 grp", "id * 7919 % 20011 x", "id x2", "id y", "id y2", "1L weight", "0L n")
+        blocks = dominance._in_blocks(rows, dominance.number_of_blocks(rows), ("y", "y2"), "block", lambda c: c["n"])
+        sizes.append(blocks.groupBy("block").count().agg(F.max("count")).first()[0])
+    assert max(sizes) < 1000
+    orders = pd.DataFrame({"order_id": np.arange(2000), "client_id": np.arange(2000) % 7 // 5, "order_us": np.arange(2000) * 7919 % 2003})
+    orders = orders.assign(recv_us=orders["order_id"], start_us=orders["order_us"] - 300)
+    assert_same_rows(orders_known_on_arrival(spark.createDataFrame(orders)), _brute_force(orders), ["order_id"])
+
+
+def test_a_busy_client_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dominance, "BLOCK_ROWS", 5000)
     orders = spark.range(20_000).selectExpr("id order_id", "0L client_id", "id * 7919 % 20011 order_us", "id recv_us", "-1L start_us")
     rows = orders.repartitionByRange("client_id", "recv_us", "order_id").groupBy(F.spark_partition_id()).count()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
