@@ -9,6 +9,7 @@ the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -97,15 +98,52 @@ def _nearest(centres: list[tuple[float, float]]):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
+class _Descent:
+    """Chooses the centres to try next from the means found so far, by BFGS on the summed squared distance."""
+
+    def __init__(self):
+        self._turn = self._refused = 0
+        self._best = None  # centres with the smallest sum so far, their means, slope and sum
+        self._plain = True
+
+    def next(self, centres: list, means: list, sizes: list[int], total: float) -> list[tuple[float, float]]:
+        at, mean, weight = np.ravel(centres), np.ravel(means), 2.0 * np.repeat(sizes, 2)
+        slope = weight * (at - mean)
+        if self._best is None:
+            self._inverse = np.diag(1 / weight)  # with it a step leads to the means
+        else:
+            step, bend = at - self._best[0], slope - self._best[2]
+            if step @ bend > 0:
+                turned = np.eye(len(at)) - np.outer(step, bend) / (step @ bend)
+                self._inverse = turned @ self._inverse @ turned.T + np.outer(step, step) / (step @ bend)
+        # A move to the means cannot raise the sum, but for rounding.
+        if self._plain or total <= self._best[3]:
+            self._best, self._refused = (at, mean, slope, total), 0
+        else:
+            self._refused += 1
+        if self._refused == 3:
+            self._inverse, self._refused = np.diag(1 / weight), 0
+            self._plain = True
+        else:
+            self._turn += 1
+            self._plain = self._turn % 4 == 0  # only such moves end exactly at the means
+        chosen = self._best[1] if self._plain else self._best[0] - self._inverse @ self._best[2]
+        return [(float(x), float(y)) for x, y in chosen.reshape(-1, 2)]
+
+
 def kmeans_fixed_point(
     spark: SparkSession, points: DataFrame, k: int, seed: int = 7, max_rounds: int = 200, tol: float = 1e-9
 ) -> tuple[list[tuple[float, float]], DataFrame]:
-    """Lloyd's rounds until centres are the means of their nearest points.
+    """Move centres until each is the mean of its nearest points.
 
     Starts from Spark ML's k-means|| result; each round is one distributed
-    pass that returns k means.  Rounds stop when no centre moves more than
-    ``tol`` (sums arrive in varying order, so the last bits may wobble).  A
-    centre without points moves to the point farthest from its own centre.
+    pass that returns k means and the summed squared distance.  Moving every
+    centre to its mean (Lloyd's step) never raises that sum but takes more and
+    more rounds the more points there are.  So most rounds take a longer,
+    quasi-Newton (BFGS) step instead, kept only if the sum does not rise.
+    Rounds stop when no centre is farther than ``tol`` from its mean (sums
+    arrive in varying order, so the last bits may wobble).  A centre without
+    points moves to the point farthest from its own centre.
     Returns the centres and the assigned points; raises ``RuntimeError`` when
     ``max_rounds`` do not reach a fixed point.
     """
@@ -113,25 +151,31 @@ def kmeans_fixed_point(
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol="features").fit(features)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    path = _Descent()
     for _ in range(max_rounds):
+        gap = F.array_min(F.array(*[(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in centres]))
         means = (
-            points.withColumn("cluster_id", _nearest(centres))
+            points.select("x", "y", gap.alias("gap"), _nearest(centres).alias("cluster_id"))
             .groupBy("cluster_id")
-            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("n"), F.sum("gap").alias("gap"))
             .collect()
         )
         found = {r["cluster_id"]: (r["x"], r["y"]) for r in means}
         new = [found.get(i, centres[i]) for i in range(k)]
         empty = [i for i in range(k) if i not in found]
         if empty:
-            gap = F.array_min(F.array(*[(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in centres]))
             far = points.agg(F.max(F.struct(gap.alias("gap"), "x", "y")).alias("p")).collect()[0]["p"]
             if far is not None and far["gap"] > 0:  # else there are fewer different points than centres
                 new[empty[0]] = (far["x"], far["y"])
         shift = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(new, centres))
-        centres = new
         if shift <= tol:
+            centres = new
             break
+        if empty:
+            centres, path = new, _Descent()
+        else:
+            sizes = {r["cluster_id"]: r["n"] for r in means}
+            centres = path.next(centres, new, [sizes[i] for i in range(k)], sum(r["gap"] for r in means))
     else:
         raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
     return centres, points.withColumn("cluster_id", _nearest(centres))

@@ -69,6 +69,15 @@ def test_clusters_that_do_not_settle_raise(spark):
         analytics.kmeans_fixed_point(spark, points, 5, max_rounds=1, tol=-1.0)
 
 
+def test_clusters_of_many_even_points_settle(spark):
+    # Evenly spread points without clusters: moving centres to their means alone takes more than 60 rounds.
+    points = spark.range(60_000).selectExpr("id * 0.7548776662466927D % 1 x", "id * 0.5698402909980532D % 1 y")
+    centres, assigned = analytics.kmeans_fixed_point(spark, points, 12, max_rounds=30)
+    means = assigned.groupBy("cluster_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect()
+    assert len(means) == 12
+    assert all(abs(r["x"] - centres[r["cluster_id"]][0]) < 1e-8 and abs(r["y"] - centres[r["cluster_id"]][1]) < 1e-8 for r in means)
+
+
 def test_csv_text_with_line_breaks_and_quotes(spark, tmp_path):
     # Made-up reviews.
     (tmp_path / "feedback.csv").write_text(
