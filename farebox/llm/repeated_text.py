@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.keyfilter import KeyFilter, key_filter
+from farebox.functions.keyfilter import KeyFilter, key_filter
 from farebox.llm.memory import releasing
 from farebox.llm.rolling import Fingerprints, mix, sliding_argmin
 from farebox.llm.workspace import Workspace, read_corpus_table, unused_name

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from farebox.operators.discounts import assign_discount, order_sequence
 from farebox.operators.pricing import services_total
 from farebox.plans import arrivals, jobs
 from farebox.sources.tables import Tables
@@ -110,3 +111,24 @@ def test_loaded_months_are_left_alone_and_a_failed_one_can_be_repeated(spark, ra
     released = store.rides().where("ride_id = 2").first()
     assert (released.first_reason, released.accepted_month, released.reason) == ("unknown_order", april, None)
     assert store.quarantine().count() == 2
+
+
+def test_a_month_judges_only_new_orders_and_those_placed_after_them(spark, raw, tmp_path, monkeypatch):
+    judged = []
+
+    def recorded(bookings, **options):
+        judged.append({r.order_id for r in bookings.select("order_id").collect()})
+        return order_sequence(bookings, **options)
+
+    monkeypatch.setattr(arrivals, "order_sequence", recorded)
+    t = Tables(spark, raw)
+    services = services_total(t.order_service, t.service_type)
+    store = arrivals.ArrivalStore(spark, str(tmp_path))
+    orders = arrivals.measured_orders(t.booking)
+    store.load(JAN, orders.where("order_id between 1 and 8"), t.ride.where("order_id between 1 and 8 and ride_id > 1000"), t, services)
+    # Order 7 comes again, and order 9 is the ninth; order 10 is the client's tenth, order 15 the fifteenth in three months.
+    store.load(FEB, orders.where("order_id = 7 or order_id between 9 and 15"), t.ride.where("order_id between 9 and 15"), t, services)
+    assert judged == [set(range(1, 9)), set(range(7, 16))]
+    rates = {r.order_id: float(r.rate) for r in store.rides().collect()}
+    full = {r.order_id: float(r.rate or 0) for r in assign_discount(orders.where("order_id between 1 and 15"), t.discount).collect()}
+    assert rates == full and full[10] > 0 and full[15] > 0

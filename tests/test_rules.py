@@ -57,6 +57,16 @@ def test_window_starts_at_midnight_three_months_back(spark):
     assert got == {1: 1, 2: 2, 3: 2}
 
 
+def test_earlier_orders_count_without_being_listed(spark):
+    days = ["2023-05-01", "2024-01-14", "2024-01-15", "2024-03-02", "2024-04-15", "2024-04-15", "2024-04-16"]
+    orders = frame(spark, "booking", [booking(i, 3, f"{day} 08:00:00") for i, day in enumerate(days)])
+    earlier = orders.where("order_id < 4").groupBy("client_id", F.to_date("ordered_at").alias("day")).agg(F.count("*").alias("n"))
+    got = discounts.order_sequence(orders.where("order_id >= 4"), earlier=earlier)
+    full = discounts.order_sequence(orders).where("order_id >= 4")
+    assert sorted(got.collect()) == sorted(full.collect())
+    assert _by(got, "order_id", "n_recent") == {4: 3, 5: 4, 6: 4}
+
+
 def test_every_tenth_lifetime_order_and_null_clients(spark):
     rows = [booking(i, 4, f"2022-{(i - 1) % 12 + 1:02d}-0{1 + (i - 1) // 12} 10:00:00") for i in range(1, 22)]
     rows.append(booking(99, None, "2022-05-05 10:00:00"))
