Store a month's arrivals once in load_arrivals

Symptom: load_arrivals read all measured orders about eleven times and all rides about five times for every month that it loaded.
Evidence: On 8,600 orders over 19 months it read 2,469,464 rows, nine tenths of them to find the month's orders and rides again for each join and filter.
Fix: A month's orders and rides are stored once, with only the columns needed, before they are compared with what earlier months left.
Effect: at 1 GB of input CPU 3281 -> 2775 s, shuffle 3.77 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 49.35 -> 19.29 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10187 -> 9442 s, shuffle 26.25 -> 26.21 GB, spill 0.00 -> 0.00 GB, read 294.30 -> 114.31 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3544 -> 3094 s, shuffle 4.52 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 49.96 -> 20.11 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -94,6 +94,9 @@ class ArrivalStore:
             raise ValueError(f"{month} comes before {max(self.folders)}, which is loaded")
         folder = new_output_dir(self.spark, f"month-{month}", self.root)
         this_month = F.lit(month)
+        # What arrives is compared with the stored tables in many ways; finding it among all months is done once.
+        bookings = materialize(self.spark, bookings.select("order_id", "client_id", "ordered_at", "tariff_id", "distance_km"), "month_bookings")
+        rides = materialize(self.spark, rides.select("ride_id", "order_id", "transport_id"), "month_rides")
 
         earlier, later = self._client_orders(bookings)
         later = materialize(self.spark, later, "later_orders")

@@ -132,3 +132,22 @@ def test_a_month_judges_only_new_orders_and_those_placed_after_them(spark, raw,
     rates = {r.order_id: float(r.rate) for r in store.rides().collect()}
     full = {r.order_id: float(r.rate or 0) for r in assign_discount(orders.where("order_id between 1 and 15"), t.discount).collect()}
     assert rates == full and full[10] > 0 and full[15] > 0
+
+
+def test_a_month_reads_what_arrives_once(spark, raw, tmp_path):
+    t = Tables(spark, raw)
+    store = arrivals.ArrivalStore(spark, str(tmp_path))
+    n_bookings, n_rides = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(rows, n):
+        def run(batches):
+            for batch in batches:
+                n.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(run, rows.schema)
+
+    orders = arrivals.measured_orders(t.booking).where("order_id between 1 and 8")
+    rides = t.ride.where("order_id between 1 and 8")
+    store.load(JAN, counted(orders, n_bookings), counted(rides, n_rides), t, services_total(t.order_service, t.service_type))
+    assert (n_bookings.value, n_rides.value) == (orders.count(), rides.count())
