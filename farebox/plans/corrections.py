Price only the rides of wrong orders in late_discount_corrections

Symptom: late_discount_corrections judged the discounts of all orders a second time and priced all rides, to list the few orders whose discount was wrong.
Evidence: On 860,000 orders, 356 of which had a wrong discount, it moved 519 MB of shuffle data and took 1,035 CPU seconds per GB; pricing shuffled every order and ride.
Fix: Only rides and services of orders with a wrong discount are priced, with the full history of their clients, on which the discount depends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 892 s, shuffle 5.33 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4553 -> 3564 s, shuffle 32.06 -> 17.80 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 19.20 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1212 -> 958 s, shuffle 5.21 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -24,6 +24,16 @@ def wrong_discounts(bookings: DataFrame, discount: DataFrame) -> DataFrame:
     return wrong.select("order_id", "client_id", "given_discount_id", "due_discount_id")
 
 
+def _concerned(t: Tables, bookings: DataFrame, wrong: DataFrame) -> Tables:
+    """``t`` with only the rows that bear on the price of the ``wrong`` orders: their rides and services, and all ``bookings`` of their clients."""
+    client = wrong.select(F.col("client_id").alias("concerned"))
+    return t.replace(
+        booking=bookings.join(client, F.col("client_id").eqNullSafe(F.col("concerned")), "left_semi"),
+        ride=t.ride.join(wrong, "order_id", "left_semi"),
+        order_service=t.order_service.join(wrong, "order_id", "left_semi"),
+    )
+
+
 def late_discount_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with a wrong discount and what their rides were charged, should have been and differ by; written as a table.
 
@@ -33,7 +43,7 @@ def late_discount_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = materialize(spark, distinct_bookings(t.booking), "bookings")
     wrong = materialize(spark, wrong_discounts(bookings, t.discount), "wrong_discounts")
     rates = t.discount.select(F.col("discount_id").alias("given_discount_id"), F.col("rate").alias("given_rate"))
-    rides = accepted_rides(t).where(F.col("total_price").isNotNull())
+    rides = accepted_rides(_concerned(t, bookings, wrong)).where(F.col("total_price").isNotNull())
     paid = rides.join(wrong.join(rates, "given_discount_id", "left").select("order_id", "given_rate"), "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_rides"),
         F.sum(total_price(F.col("distance_km"), F.col("price_per_km"), F.col("services_total"), F.col("given_rate"))).alias("charged"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -10,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.dedupe import distinct_bookings
-from farebox.plans import dominance, jobs
+from farebox.plans import corrections, dominance, jobs
+from farebox.plans.common import accepted_rides
 from farebox.plans.corrections import late_discount_corrections, wrong_discounts
 from farebox.plans.dominance import orders_known_on_arrival, smaller_before
 from farebox.sources.tables import Tables
 from farebox.streaming import jobs as streams
 from tests.compare import assert_same_rows
-from tests.frames import DISCOUNTS, booking, frame, utc
+from tests.frames import DISCOUNTS, TARIFFS, booking, frame, utc
 
 
 def _brute_force(orders: pd.DataFrame) -> pd.DataFrame:
@@ -102,3 +104,34 @@ def test_corrections_agree_with_streamed_and_full_discounts(spark, sf001):
     rate = got["given_discount_id"].fillna(0).map(rates), got["due_discount_id"].fillna(0).map(rates)
     assert np.allclose(got["charged"] * (1 - rate[1]), got["due"] * (1 - rate[0]))
     assert np.allclose(got["correction"], got["due"] - got["charged"])
+
+
+def test_only_rides_of_wrong_orders_are_priced_again(spark, tmp_path, monkeypatch):
+    """Made-up orders of two clients and of nobody; the third of client 7 comes in last, and one ride is delivered twice."""
+    first = dt.datetime(2024, 3, 1, 12)
+    orders = [
+        booking(100 * client + i, client or None, first + dt.timedelta(hours=i), received_at=utc("2024-04-01T00:00:00") + dt.timedelta(hours=i))
+        for client in (0, 7, 8) for i in range(1, 13)
+    ]
+    orders[14]["received_at"] = utc("2024-05-01T00:00:00")
+    rides = [dict(ride_id=o["order_id"], order_id=o["order_id"], transport_id=1, started_at=o["ordered_at"]) for o in orders if o["order_id"] != 711]
+    services = [dict(order_id=o["order_id"], service_type_id=1, added_at=o["ordered_at"]) for o in orders]
+    tables = dict(
+        tariff=TARIFFS, discount=DISCOUNTS, service_type=[dict(service_type_id=1, name="child seat", price=Decimal("20.00"))], order_service=services,
+        booking=orders + orders[:15], ride=rides + [r for r in rides if r["ride_id"] == 710], vehicle=[dict(transport_id=1, tariff_id=1, plate="1", year=2020)],
+    )
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    priced = []
+
+    def recorded(t):
+        priced.append([sorted(r[0] for r in table.select("order_id").collect()) for table in (t.booking, t.ride.distinct(), t.order_service)])
+        return accepted_rides(t)
+
+    monkeypatch.setattr(corrections, "accepted_rides", recorded)
+    found = {r.order_id: r for r in late_discount_corrections(spark, str(tmp_path)).collect()}
+    assert priced == [[list(range(701, 713)), [710], [710, 711]]]
+    price = {r.order_id: r.total_price for r in jobs.priced_rides(spark, str(tmp_path)).collect()}
+    assert {k: r.n_rides for k, r in found.items()} == {710: 1, 711: 0}
+    assert found[710].due == price[710] and np.isclose(found[710].charged * 0.9, price[710])
+    assert found[711].due == found[711].charged == 0
