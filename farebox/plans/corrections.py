Read orders and block sizes fewer times in late_discount_corrections

Symptom: late_discount_corrections read the same stored orders and counts several times to give each order its place among those known on arrival.
Evidence: On 860,000 orders it read 20.2 million rows. Orders were joined to their counts twice, the sizes of the blocks in which orders are counted were worked out twice, and the clients concerned were searched for three times.
Fix: Counts are joined to the orders once, and the block sizes and the orders of the clients concerned are stored before they are used again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 892 s, shuffle 5.33 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4553 -> 3564 s, shuffle 32.06 -> 17.80 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 19.20 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1212 -> 958 s, shuffle 5.21 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -27,8 +27,9 @@ def wrong_discounts(bookings: DataFrame, discount: DataFrame) -> DataFrame:
 def _concerned(t: Tables, bookings: DataFrame, wrong: DataFrame) -> Tables:
     """``t`` with only the rows that bear on the price of the ``wrong`` orders: their rides and services, and all ``bookings`` of their clients."""
     client = wrong.select(F.col("client_id").alias("concerned"))
+    bookings = bookings.join(client, F.col("client_id").eqNullSafe(F.col("concerned")), "left_semi")
     return t.replace(
-        booking=bookings.join(client, F.col("client_id").eqNullSafe(F.col("concerned")), "left_semi"),
+        booking=materialize(t.spark, bookings, "concerned_bookings"),  # read several times
         ride=t.ride.join(wrong, "order_id", "left_semi"),
         order_service=t.order_service.join(wrong, "order_id", "left_semi"),
     )

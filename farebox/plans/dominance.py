@@ -110,7 +110,7 @@ def count_preceding(rows: DataFrame) -> DataFrame:
         one = np.zeros(len(cells), np.int64)
         return cells.assign(before=smaller_before(one, cells["block_x"].to_numpy(), cells["weight"].to_numpy())).drop(columns="weight")
 
-    cells = rows.groupBy("grp", "block_x", "block_y").agg(F.sum("weight").alias("weight"))
+    cells = materialize(spark, rows.groupBy("grp", "block_x", "block_y").agg(F.sum("weight").alias("weight")), "block_sizes")
     # At most one group runs on at each border between two blocks.
     long = cells.groupBy("grp").agg(F.min("block_y").alias("a"), F.max("block_y").alias("b")).where("a < b").select("grp")
     before = cells.join(long, "grp").groupBy("grp").applyInPandas(earlier_blocks, "grp bigint, block_x bigint, block_y bigint, before bigint")

@@ -88,6 +88,16 @@ def test_only_late_bookings_need_corrections(spark):
     assert sorted((r["order_id"], r["given_discount_id"], r["due_discount_id"]) for r in found) == [(10, None, 3), (11, 3, None)]
 
 
+def test_judging_arrivals_adds_counts_to_orders_in_one_scan(spark, tmp_path):
+    rows = [booking(i, 7 if i % 3 else None, dt.datetime(2024, 3, 1, 12) + dt.timedelta(hours=i)) for i in range(1, 13)]
+    frame(spark, "booking", rows).write.parquet(f"{tmp_path}/orders")
+    judged = streams.judge_arrivals(spark, spark.read.parquet(f"{tmp_path}/orders"), None, frame(spark, "discount", DISCOUNTS))
+    scans = [line for line in judged._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert sum("client_id#" in line for line in scans) == 1
+    numbers = {r.order_id: r.order_no for r in judged.collect()}
+    assert numbers == {1: 1, 2: 2, 3: None, 4: 3, 5: 4, 6: None, 7: 5, 8: 6, 9: None, 10: 7, 11: 8, 12: None}
+
+
 def test_corrections_agree_with_streamed_and_full_discounts(spark, sf001):
     got = late_discount_corrections(spark, sf001).toPandas()
     given = streams.stream_discounts_job(spark, sf001).select("order_id", F.col("discount_id").alias("given")).toPandas()
